@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fixed3_text(col: Column | str) -> Column:
@@ -14,7 +15,7 @@ def fixed3_text(col: Column | str) -> Column:
     return c.cast("decimal(38,3)").cast("string")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _shortest_plain(values: pd.Series) -> pd.Series:
     out = [
         None if v is None or np.isnan(v) else np.format_float_positional(v, unique=True, trim="0")

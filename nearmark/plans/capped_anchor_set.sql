@@ -1,0 +1,6 @@
+-- Brute-force DuckDB statement of what capped_anchor_set returns.
+WITH af AS (SELECT list_transform(regexp_extract_all(line, '("[^"]*"|[^|]*)(\||$)', 1), lambda x: CASE WHEN x LIKE '"%"' AND length(x) >= 2 THEN substr(x, 2, length(x) - 2) ELSE x END) AS t FROM anchor_lines WHERE line <> ''),
+anchors AS (SELECT DISTINCT coalesce(t[1], '') AS record_no, coalesce(t[2], '') AS changed_at, coalesce(t[3], '') AS facility_code, coalesce(t[4], '') AS facility_name, coalesce(t[5], '') AS sector, coalesce(t[6], '') AS attr5, coalesce(t[7], '') AS sequence_id, coalesce(t[8], '') AS equip_type, coalesce(t[9], '') AS unit_id, coalesce(t[10], '') AS vendor, coalesce(t[11], '') AS model, coalesce(t[12], '') AS serial_no, coalesce(t[13], '') AS status, coalesce(t[14], '') AS branch_id, coalesce(t[15], '') AS install_date, coalesce(t[16], '') AS address, coalesce(t[17], '') AS height_m, coalesce(t[18], '') AS azimuth, coalesce(t[19], '') AS tilt, coalesce(t[20], '') AS power_dbm, coalesce(t[21], '') AS band_mhz, coalesce(t[22], '') AS owner_code, coalesce(t[23], '') AS cell_id, coalesce(t[24], '') AS pci, coalesce(t[25], '') AS tac, coalesce(t[26], '') AS note, coalesce(t[27], '') AS created_by, coalesce(t[28], '') AS modified_at, coalesce(t[29], '') AS lat_dms, coalesce(t[30], '') AS lon_dms, coalesce(t[31], '') AS geo_source, coalesce(t[32], '') AS elevation_m, coalesce(t[33], '') AS site_class, coalesce(t[34], '') AS rack_no, coalesce(t[35], '') AS port_count, coalesce(t[36], '') AS remark, coalesce(t[37], '') AS module_id FROM af),
+capped AS (SELECT * FROM anchors ORDER BY record_no, changed_at, facility_code, facility_name, sector, attr5, sequence_id, equip_type, unit_id, vendor, model, serial_no, status, branch_id, install_date, address, height_m, azimuth, tilt, power_dbm, band_mhz, owner_code, cell_id, pci, tac, note, created_by, modified_at, lat_dms, lon_dms, geo_source, elevation_m, site_class, rack_no, port_count, remark, module_id LIMIT 10000),
+x AS (SELECT 1)
+SELECT record_no, facility_code, sector, attr5, sequence_id, unit_id, branch_id, trim(lat_dms) AS lat_dms, trim(lon_dms) AS lon_dms, module_id FROM capped

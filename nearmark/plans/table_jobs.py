@@ -11,6 +11,8 @@ session's shared folder and return what was written, read back.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -277,3 +279,12 @@ def distinct_unit_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_unit_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines occurring more than once, with their copy counts."""
     return quality.repeated_lines(_lines(spark, folder, "unit_lines"))
+
+
+def reference_sql() -> dict[str, str]:
+    """Brute-force DuckDB statements of what the jobs return, by job name.
+
+    Each compares every pair of lines with no grid, over views named like
+    the tables; they serve as independent checks of the jobs.
+    """
+    return {p.stem: p.read_text() for p in sorted(Path(__file__).parent.glob("*.sql"))}
