@@ -33,30 +33,35 @@ def dms_is_valid(col: Column | str) -> Column:
     return F.coalesce(text.rlike(DMS_PATTERN), F.lit(False))
 
 
-def dms_degrees(col: Column | str, sign: str = "degrees", on_invalid: str = "null") -> Column:
+def dms_degrees(col: Column | str, sign: str = "degrees", on_invalid: str = "null", trimmed: bool = False) -> Column:
     """Decimal degrees of a DMS text column.
 
     ``sign="degrees"`` applies a minus sign to the degrees only, as the
     extracts were produced; ``sign="whole"`` negates the whole value.
     ``on_invalid="null"`` yields null for invalid text, ``"error"`` fails
-    the query at the first invalid value.
+    the query at the first invalid value.  ``trimmed`` skips removing
+    spaces for text that has none around it.
     """
     if sign not in SIGN_MODES:
         raise ValueError(f"sign must be one of {SIGN_MODES}")
     if on_invalid not in INVALID_MODES:
         raise ValueError(f"on_invalid must be one of {INVALID_MODES}")
-    text = strip_spaces(col)
+    text = (F.col(col) if isinstance(col, str) else col) if trimmed else strip_spaces(col)
+    # Once the pattern has matched, the first three separators are ":", "."
+    # and "/" in that order, so a split with a limit of 4 yields D, M, S and
+    # ms (which may itself hold a decimal point).
+    parts = F.split(text, "[:./]", 4)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, DMS_PATTERN, i).cast("double")
+        return F.get(parts, i).try_cast("double")
 
-    d, m, s, ms = part(1), part(2), part(3), part(4)
+    d, m, s, ms = part(0), part(1), part(2), part(3)
     if sign == "degrees":
         value = ((d + m / 60.0) + s / 3600.0) + ms / 3600.0 / 1000.0
     else:
         magnitude = ((F.abs(d) + m / 60.0) + s / 3600.0) + ms / 3600.0 / 1000.0
         value = F.when(text.startswith("-"), -magnitude).otherwise(magnitude)
-    valid = dms_is_valid(col)
+    valid = F.coalesce(text.rlike(DMS_PATTERN), F.lit(False))
     if on_invalid == "null":
         return F.when(valid, value)
     return F.when(valid, value).otherwise(
@@ -64,6 +69,14 @@ def dms_degrees(col: Column | str, sign: str = "degrees", on_invalid: str = "nul
     )
 
 
+def dms_degrees_of_trimmed(text: Column | str, sign: str = "degrees") -> Column:
+    """Decimal degrees of DMS text that has already been trimmed of spaces.
+
+    Null for invalid text.  The match and the split each appear once.
+    """
+    return dms_degrees(text, sign=sign, on_invalid="null", trimmed=True)
+
+
 def coordinate_problem(lat: Column | str, lon: Column | str) -> Column:
     """Data-quality label of a coordinate pair.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nearmark.layout import CURRENT, K7, LAT_DMS, LON_DMS, PROJECTED_CURRENT, Layout
 from nearmark.operators.cleaning import distinct_records, fill_blanks, first_rows
 from nearmark.operators.keys import attach_flags, attach_position_hits, flag_counts, key_position_counts
+from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import candidate_pairs, neighbour_weights, position_pairs, radius_join, weighted_positions
 from nearmark.plans.points import with_degrees
 
@@ -48,7 +49,7 @@ def project_anchor_fields(anchor_records: DataFrame, fields: tuple[str, ...] = (
 
 @dataclass(frozen=True)
 class CrossComparison:
-    sites: DataFrame            # cleaned distinct site records, all fields
+    sites: DataFrame            # cleaned distinct site records, all fields, lat, lon
     site_points: DataFrame      # <keys>, record_no, lat, lon per site record
     anchor_points: DataFrame    # record_no, lat, lon per anchor record
     anchor_positions: DataFrame  # lat, lon, w
@@ -74,13 +75,13 @@ def compare_across(
     reference-parity job does; the capped set has a fixed bound, so it is
     broadcast.
     """
-    sites = clean_records(site_records)
+    sites = materialize(with_degrees(clean_records(site_records)), "cross_sites")
     anchors = clean_records(anchor_records)
     if anchor_limit is not None:
         anchors = capped_anchor_records(anchors, layout, anchor_limit)
     anchors = project_anchor_fields(anchors, ("record_no", LAT_DMS, LON_DMS))
-    site_points = with_degrees(sites.select(*keys, "record_no", LAT_DMS, LON_DMS)).drop(LAT_DMS, LON_DMS)
-    anchor_points = with_degrees(anchors).drop(LAT_DMS, LON_DMS)
+    site_points = sites.select(*keys, "record_no", "lat", "lon")
+    anchor_points = materialize(with_degrees(anchors).drop(LAT_DMS, LON_DMS), "cross_anchors")
     anchor_positions = weighted_positions(anchor_points)
     broadcast = anchor_limit is not None
     hits = neighbour_weights(weighted_positions(site_points).select("lat", "lon"), anchor_positions,
@@ -105,7 +106,7 @@ def enrich_records(cmp: CrossComparison, layout: Layout = CURRENT) -> DataFrame:
     Columns: the key fields, the other fields in position order, ``flag``.
     """
     others = [f for f in layout.fields if f not in cmp.keys]
-    return attach_flags(cmp.sites, key_flags(cmp), cmp.keys).select(*cmp.keys, *others, "flag")
+    return attach_flags(cmp.sites.drop("lat", "lon"), key_flags(cmp), cmp.keys).select(*cmp.keys, *others, "flag")
 
 
 def hit_pairs(cmp: CrossComparison) -> DataFrame:

@@ -5,14 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearmark.functions.dms import dms_degrees
+from nearmark.functions.dms import dms_degrees_of_trimmed, strip_spaces
 from nearmark.layout import LAT_DMS, LON_DMS, Layout
 from nearmark.sources.extracts import split_fields
 
 
 def with_degrees(df: DataFrame, lat_dms: str = LAT_DMS, lon_dms: str = LON_DMS, sign: str = "degrees") -> DataFrame:
-    """Add decimal ``lat``/``lon`` (null where the DMS text is invalid)."""
-    return df.withColumn("lat", dms_degrees(lat_dms, sign=sign)).withColumn("lon", dms_degrees(lon_dms, sign=sign))
+    """Add decimal ``lat``/``lon`` (null where the DMS text is invalid).
+
+    The text is trimmed, matched and split once per value in staged
+    projections, so the parse is not repeated for every use.
+    """
+    staged = df.select(
+        "*",
+        strip_spaces(lat_dms).alias("_lat_t"),
+        strip_spaces(lon_dms).alias("_lon_t"),
+    )
+    parsed = staged.select(
+        *df.columns,
+        dms_degrees_of_trimmed("_lat_t", sign).alias("lat"),
+        dms_degrees_of_trimmed("_lon_t", sign).alias("lon"),
+    )
+    return parsed
 
 
 def line_points(

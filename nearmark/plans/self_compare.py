@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from nearmark.layout import CURRENT, K6, Layout
 from nearmark.operators.cleaning import copy_counts
 from nearmark.operators.keys import attach_position_hits, flag_counts, key_position_counts
+from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import neighbour_weights, position_pairs, weighted_positions
 from nearmark.plans.points import first_lines, line_points
 
@@ -52,19 +53,26 @@ def compare_with_itself(
     max_m: float = 200.0,
     min_m: float = 0.0,
     anchor_limit: int | None = None,
+    keep_lines: bool = False,
 ) -> SelfComparison:
     """Set up the self comparison of an extract.
 
+    Exact copies of lines are removed first, then each distinct line is cut
+    into its key fields and located; that table is written once and every
+    later step reads it.  ``keep_lines`` keeps the line text in it, for
+    jobs that return lines.
+
     With ``anchor_limit`` only that many distinct lines, the first in byte
     order of their text, serve as anchors; every line is still a site.  The
     capped anchor set has a fixed bound, so it is broadcast.
     """
     distinct = lines.select("line").distinct()
-    points = line_points(distinct, layout, keys)
+    keep = keep_lines or anchor_limit is not None
+    points = materialize(line_points(distinct, layout, keys, carry=("line",) if keep else ()), "self_points")
     if anchor_limit is None:
         anchor_points = points
     else:
-        anchor_points = line_points(first_lines(distinct, anchor_limit), layout, keys)
+        anchor_points = first_lines(points, anchor_limit)
     anchors = weighted_positions(anchor_points)
     sites = weighted_positions(points).select("lat", "lon")
     broadcast = anchor_limit is not None
@@ -176,7 +184,7 @@ def summary(lines: DataFrame, layout: Layout = CURRENT, keys: tuple[str, ...] =
     """One-row census: ``n_lines, n_distinct, n_keys, n_flagged_keys,
     n_flagged_lines, n_hits`` (hits as ordered pairs of distinct lines)."""
     copies = copy_counts(lines, count_col="copies")
-    points = line_points(copies, layout, keys, carry=("line", "copies"))
+    points = materialize(line_points(copies, layout, keys, carry=("copies",)), "summary_points")
     anchors = weighted_positions(points)
     hits = neighbour_weights(anchors.select("lat", "lon"), anchors, max_m=max_m, min_m=min_m)
     kp = attach_position_hits(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nearmark.layout import CURRENT, K6, Layout
 from nearmark.operators.keys import flag_counts, neighbor_counts
+from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import neighbour_weights, position_pairs, weighted_positions
 from nearmark.plans.points import line_points
 from nearmark.sources.survey import survey_anchor_points
@@ -22,7 +23,7 @@ def survey_key_flags(lines: DataFrame, points: DataFrame, layout: Layout = CURRE
                      max_m: float = 200.0, min_m: float = 0.0) -> DataFrame:
     """Per key of the distinct lines: ``<keys>, n_hits, flag`` where
     ``n_hits`` counts (distinct line of the key, survey point) hits."""
-    sites = line_points(lines.select("line").distinct(), layout, keys)
+    sites = materialize(line_points(lines.select("line").distinct(), layout, keys, carry=()), "survey_sites")
     anchors = weighted_positions(survey_anchor_points(points))
     hits = neighbour_weights(weighted_positions(sites).select("lat", "lon"), anchors, max_m=max_m, min_m=min_m)
     return flag_counts(neighbor_counts(sites, keys, hits), keep_count=True)
@@ -31,8 +32,9 @@ def survey_key_flags(lines: DataFrame, points: DataFrame, layout: Layout = CURRE
 def survey_hit_pairs(lines: DataFrame, points: DataFrame, layout: Layout = CURRENT,
                      max_m: float = 200.0, min_m: float = 0.0) -> DataFrame:
     """(distinct line, survey point) hits: ``record_no, point_id, distance_m``."""
-    sites = line_points(lines.select("line").distinct(), layout, K6)
-    anchor_points = survey_anchor_points(points)
+    sites = materialize(line_points(lines.select("line").distinct(), layout, ("record_no",), extra=(), carry=()),
+                        "survey_sites")
+    anchor_points = materialize(survey_anchor_points(points), "survey_points")
     pairs = position_pairs(weighted_positions(sites).select("lat", "lon"), weighted_positions(anchor_points),
                            max_m=max_m, min_m=min_m)
     recs = (

@@ -26,16 +26,16 @@ from nearmark.plans import quality
 from nearmark.plans import self_compare as selfc
 from nearmark.plans import survey_compare as survey
 from nearmark.session import fresh_output_path
-from nearmark.sources.extracts import csv_fields, split_fields
+from nearmark.sources.extracts import csv_fields, read_extract_lines, split_fields, spread
 from nearmark.sources.sinks import CSV_WRITE_OPTIONS, write_csv, write_table, write_text_lines
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return _table(spark, folder, name).select("line")
+    return read_extract_lines(spark, f"{folder.rstrip('/')}/{name}.parquet", fmt="parquet")
 
 
 def _read_back_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -111,8 +111,10 @@ def same_latitude_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- self jobs
 
-def _self(spark: SparkSession, folder: str, anchor_limit: int | None = None) -> selfc.SelfComparison:
-    return selfc.compare_with_itself(_lines(spark, folder, "unit_lines"), CURRENT, K6, anchor_limit=anchor_limit)
+def _self(spark: SparkSession, folder: str, anchor_limit: int | None = None,
+          keep_lines: bool = False) -> selfc.SelfComparison:
+    return selfc.compare_with_itself(_lines(spark, folder, "unit_lines"), CURRENT, K6,
+                                     anchor_limit=anchor_limit, keep_lines=keep_lines)
 
 
 def self_proximity_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,17 +158,17 @@ def self_flag_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def flagged_unit_records(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct lines whose six-field key is flagged, with record numbers."""
-    return selfc.flagged_lines(_self(spark, folder))
+    return selfc.flagged_lines(_self(spark, folder, keep_lines=True))
 
 
 def self_proximity_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct line with its six-field key's flag."""
-    return selfc.enrich_lines(_self(spark, folder))
+    return selfc.enrich_lines(_self(spark, folder, keep_lines=True))
 
 
 def key_hit_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct lines whose six-field key has hits, with the key's hit count."""
-    cmp = _self(spark, folder)
+    cmp = _self(spark, folder, keep_lines=True)
     counts = selfc.neighbor_counts(cmp).where(F.col("n_hits") > 0).withColumnRenamed("n_hits", "n_key_hits")
     return cmp.points.join(counts, list(K6)).select("line", "record_no", *K6, "n_key_hits")
 
@@ -178,7 +180,7 @@ def self_radius_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_match_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct line with neighbours, the sorted neighbour record numbers."""
-    return selfc.match_lists(_self(spark, folder))
+    return selfc.match_lists(_self(spark, folder, keep_lines=True))
 
 
 def hit_pairs_text_export(spark: SparkSession, folder: str) -> DataFrame:

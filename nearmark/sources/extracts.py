@@ -34,6 +34,19 @@ CSV_READ_OPTIONS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the session can
+    run at once (a single small file, say) over all task slots.
+
+    Inputs read from many files already have enough partitions and pass
+    through untouched, so this adds no shuffle to a large job.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def string_schema(layout: Layout) -> T.StructType:
     """All-string schema with one column per layout position."""
     return T.StructType([T.StructField(name, T.StringType(), True) for name in layout.fields])
@@ -46,9 +59,9 @@ def read_extract_lines(spark: SparkSession, path: str, fmt: str = "text") -> Dat
     ``fmt="parquet"`` reads a table that already has a ``line`` column.
     """
     if fmt == "text":
-        return spark.read.text(path).withColumnRenamed("value", "line")
+        return spread(spark.read.text(path).withColumnRenamed("value", "line"))
     if fmt == "parquet":
-        return spark.read.parquet(path).select("line")
+        return spread(spark.read.parquet(path).select("line"))
     raise ValueError("fmt must be 'text' or 'parquet'")
 
 
@@ -69,9 +82,12 @@ def split_fields(
     input columns carried along, such as the line itself.
     """
     names = tuple(layout.fields if names is None else names)
-    parts = F.split(F.col(line_col), r"\|", -1)
-    cols = [F.col(c) for c in keep] + [_field(parts, layout.position(n)).alias(n) for n in names]
-    return lines.select(*cols)
+    # The line is split once in its own projection; the optimizer keeps an
+    # expensive expression that is used many times from being inlined into
+    # every field.
+    staged = lines.select(*[F.col(c) for c in keep], F.split(F.col(line_col), r"\|", -1).alias("_parts"))
+    cols = [F.col(c) for c in keep] + [_field(F.col("_parts"), layout.position(n)).alias(n) for n in names]
+    return staged.select(*cols)
 
 
 def csv_fields(lines: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
