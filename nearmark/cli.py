@@ -66,3 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "quarantine":
         extracts = dict(item.split("=", 1) for item in args.extracts)
         file_jobs.run_quarantine(spark, extracts, args.output, args.format)
+
+
+if __name__ == "__main__":
+    main()

@@ -22,7 +22,7 @@ from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import candidate_pairs, neighbour_weights, position_pairs, radius_join, weighted_positions
 from nearmark.plans.points import with_degrees
 
-# Number of anchor records the reference-parity cross job keeps.
+# Number of anchor records the capped (parity) cross job keeps.
 PARITY_ANCHOR_LIMIT = 10000
 
 
@@ -72,7 +72,7 @@ def compare_across(
     """Set up the comparison of site records (CSV fields) with anchor records.
 
     ``anchor_limit`` keeps only the first records in field order, as the
-    reference-parity job does; the capped set has a fixed bound, so it is
+    capped parity job does; the capped set has a fixed bound, so it is
     broadcast.
     """
     sites = materialize(with_degrees(clean_records(site_records)), "cross_sites")

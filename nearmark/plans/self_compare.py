@@ -24,7 +24,7 @@ from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import neighbour_weights, position_pairs, weighted_positions
 from nearmark.plans.points import first_lines, line_points
 
-# Number of lines the reference-parity self job keeps as anchors.
+# Number of lines the capped (parity) self job keeps as anchors.
 PARITY_ANCHOR_LIMIT = 10000
 
 

@@ -90,7 +90,7 @@ def cross_radius_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capped_anchor_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The 10,000 anchor records of the reference-parity cross job,
+    """The 10,000 anchor records of the capped parity cross job,
     projected to key and coordinate fields (coordinates trimmed)."""
     anchors = cross.clean_records(csv_fields(_lines(spark, folder, "anchor_lines"), CURRENT))
     capped = cross.capped_anchor_records(anchors, CURRENT, cross.PARITY_ANCHOR_LIMIT)
@@ -283,7 +283,7 @@ def repeated_unit_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_lines(_lines(spark, folder, "unit_lines"))
 
 
-def reference_sql() -> dict[str, str]:
+def brute_force_sql() -> dict[str, str]:
     """Brute-force DuckDB statements of what the jobs return, by job name.
 
     Each compares every pair of lines with no grid, over views named like

@@ -6,7 +6,7 @@ import pytest
 from nearmark.plans import table_jobs
 
 TABLES = ("unit_lines", "anchor_lines", "legacy_unit_lines", "survey_points")
-SQL = table_jobs.reference_sql()
+SQL = table_jobs.brute_force_sql()
 
 
 def normalized(rows):
