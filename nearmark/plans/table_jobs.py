@@ -289,4 +289,6 @@ def brute_force_sql() -> dict[str, str]:
     Each compares every pair of lines with no grid, over views named like
     the tables; they serve as independent checks of the jobs.
     """
-    return {p.stem: p.read_text() for p in sorted(Path(__file__).parent.glob("*.sql"))}
+    package = Path(__file__).resolve().parents[1]
+    files = sorted(package.glob("plans/*.sql")) + sorted(package.glob("streaming/*.sql"))
+    return {p.stem: p.read_text() for p in files}

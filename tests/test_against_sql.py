@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from nearmark.plans import table_jobs
+from nearmark.streaming import survey_stream
 
 TABLES = ("unit_lines", "anchor_lines", "legacy_unit_lines", "survey_points")
 SQL = table_jobs.brute_force_sql()
@@ -38,7 +39,8 @@ def folders(data_dir):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_equals_sql(spark, folders, name):
     for folder in folders:
-        df = getattr(table_jobs, name)(spark, str(folder))
+        job = getattr(table_jobs, name, None) or getattr(survey_stream, name)
+        df = job(spark, str(folder))
         rel = duck(folder).sql(SQL[name])
         assert df.columns == rel.columns
         assert normalized(df.collect()) == normalized(rel.fetchall()), f"{name} on {folder.name}"
