@@ -46,7 +46,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"nearmark {args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"nearmark {args.command}")
+        # Wide record plans (37 fields joined on 7 keys) spend long in
+        # constraint inference without gaining any filter from it.
+        .config("spark.sql.constraintPropagation.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "cross-enrich":
         file_jobs.run_cross_proximity_enrich(spark, args.sites, args.anchors, args.output,
                                              args.anchor_limit, args.radius, args.format)
