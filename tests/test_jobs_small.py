@@ -150,3 +150,15 @@ def test_survey_points(spark, site_lines):
     assert out["U1"] == (1, "Y") and out["U5"] == (1, "Y") and out["U2"] == (0, "N")
     hits = sorted((r.record_no, r.point_id) for r in survey.survey_hit_pairs(site_lines, pts).collect())
     assert hits == [("000000001", 2), ("000000007", 2)]
+
+
+def test_ordered_limit_with_cut_off_equals_plain_limit(spark):
+    from nearmark.operators.cleaning import first_rows
+
+    rows = [(f"k{(i * 7919) % 1000:04d}", f"v{i % 13}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b string").repartition(16)
+    plain = [tuple(r) for r in df.orderBy("a", "b").limit(250).collect()]
+    cut = [tuple(r) for r in first_rows(df, 250, ["a", "b"], merge_limit=100).collect()]
+    assert sorted(cut) == sorted(plain)
+    small = [tuple(r) for r in first_rows(df, 5000, ["a", "b"], merge_limit=100).collect()]
+    assert len(small) == 3000
