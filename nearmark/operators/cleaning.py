@@ -39,7 +39,10 @@ def first_rows(df: DataFrame, n: int, order_by: list[str], merge_limit: int = 2_
     if not order_by:
         raise ValueError("an ordered limit needs order_by columns")
     ordered = [F.col(c).asc() for c in order_by]
-    if df.rdd.getNumPartitions() * n <= merge_limit:
+    from nearmark.sources.extracts import partition_count
+
+    parts = partition_count(df)
+    if parts is None or parts * n <= merge_limit:
         return df.orderBy(*ordered).limit(n)
     from nearmark.operators.materialize import materialize
 

@@ -68,14 +68,23 @@ def compare_across(
     max_m: float = 200.0,
     min_m: float = 0.0,
     anchor_limit: int | None = None,
+    keep_records: bool = True,
 ) -> CrossComparison:
     """Set up the comparison of site records (CSV fields) with anchor records.
 
+    Copies of site records are removed, blanks filled and coordinates
+    parsed once; that table is written and every later step reads it.
+    ``keep_records=False`` keeps only key, record number and position in
+    it, for jobs that do not return whole records.
+
     ``anchor_limit`` keeps only the first records in field order, as the
     capped parity job does; the capped set has a fixed bound, so it is
     broadcast.
     """
-    sites = materialize(with_degrees(clean_records(site_records)), "cross_sites")
+    cleaned = with_degrees(clean_records(site_records))
+    if not keep_records:
+        cleaned = cleaned.select(*keys, "record_no", "lat", "lon")
+    sites = materialize(cleaned, "cross_sites")
     anchors = clean_records(anchor_records)
     if anchor_limit is not None:
         anchors = capped_anchor_records(anchors, layout, anchor_limit)
@@ -112,14 +121,15 @@ def enrich_records(cmp: CrossComparison, layout: Layout = CURRENT) -> DataFrame:
 def hit_pairs(cmp: CrossComparison) -> DataFrame:
     """Site-anchor record pairs in the band:
     ``site_record_no, anchor_record_no, distance_m``."""
-    pairs = position_pairs(weighted_positions(cmp.site_points).select("lat", "lon"), cmp.anchor_positions,
+    anchor_points = cmp.anchor_points
+    pairs = position_pairs(weighted_positions(cmp.site_points).select("lat", "lon"), weighted_positions(anchor_points),
                            cmp.max_m, cmp.min_m, cmp.broadcast_anchors)
     site = (
         cmp.site_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("lat", "lon", F.col("record_no").alias("site_record_no")).agg(F.count(F.lit(1)).alias("site_c"))
     )
     anchor = (
-        cmp.anchor_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        anchor_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy(F.col("lat").alias("anchor_lat"), F.col("lon").alias("anchor_lon"),
                  F.col("record_no").alias("anchor_record_no"))
         .agg(F.count(F.lit(1)).alias("anchor_c"))

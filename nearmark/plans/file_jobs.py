@@ -37,7 +37,7 @@ def run_cross_proximity_flags(spark: SparkSession, sites_path: str, anchors_path
                               anchor_limit: int | None = None, max_m: float = 200.0, fmt: str = "text") -> None:
     """Write one ``key fields, flag`` CSV row per seven-field key."""
     cmp = cross.compare_across(_records(spark, sites_path, fmt), _records(spark, anchors_path, fmt),
-                               max_m=max_m, anchor_limit=anchor_limit)
+                               max_m=max_m, anchor_limit=anchor_limit, keep_records=False)
     write_csv(cross.key_flags(cmp).select(*K7, "flag"), output_path)
 
 

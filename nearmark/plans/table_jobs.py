@@ -46,10 +46,11 @@ def _read_back_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 
 # ---------------------------------------------------------------- cross jobs
 
-def _cross(spark: SparkSession, folder: str, anchor_limit: int | None = None) -> cross.CrossComparison:
+def _cross(spark: SparkSession, folder: str, anchor_limit: int | None = None,
+           keep_records: bool = False) -> cross.CrossComparison:
     sites = csv_fields(_lines(spark, folder, "unit_lines"), CURRENT)
     anchors = csv_fields(_lines(spark, folder, "anchor_lines"), CURRENT)
-    return cross.compare_across(sites, anchors, anchor_limit=anchor_limit)
+    return cross.compare_across(sites, anchors, anchor_limit=anchor_limit, keep_records=keep_records)
 
 
 def _write_and_read_csv(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -61,14 +62,14 @@ def _write_and_read_csv(spark: SparkSession, df: DataFrame, name: str) -> DataFr
 def cross_proximity_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct equipment record with its seven-field key's flag
     against the anchor extract, written as headerless CSV and read back."""
-    out = cross.enrich_records(_cross(spark, folder))
+    out = cross.enrich_records(_cross(spark, folder, keep_records=True))
     return _write_and_read_csv(spark, out, "cross_proximity_enrich")
 
 
 def cross_proximity_enrich_capped(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`cross_proximity_enrich` with only the first 10,000 distinct
     anchor records in field order taking part."""
-    out = cross.enrich_records(_cross(spark, folder, cross.PARITY_ANCHOR_LIMIT))
+    out = cross.enrich_records(_cross(spark, folder, cross.PARITY_ANCHOR_LIMIT, keep_records=True))
     return _write_and_read_csv(spark, out, "cross_proximity_enrich_capped")
 
 

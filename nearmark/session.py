@@ -14,12 +14,15 @@ def shared_folder(spark: SparkSession) -> str:
     On a cluster it must be set to storage every executor can reach.  Only a
     local-mode session without one gets a fresh temporary folder.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    folder = sc.getCheckpointDir() if sc is not None else None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="nearmark-"))
         folder = sc.getCheckpointDir()

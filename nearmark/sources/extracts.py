@@ -41,12 +41,29 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs read from many files already have enough partitions and pass
     through untouched, so this adds no shuffle to a large job.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    slots, parts = task_slots(df.sparkSession), partition_count(df)
+    if slots and parts is not None and parts < slots:
         return df.repartition(slots)
     return df
 
 
+def partition_count(df: DataFrame) -> int | None:
+    """Partitions the DataFrame's plan produces, or None where the session
+    cannot tell (a remote Spark Connect session has no RDD view)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
+def task_slots(spark: SparkSession) -> int | None:
+    """Tasks the session can run at once, or None where it cannot tell."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def string_schema(layout: Layout) -> T.StructType:
     """All-string schema with one column per layout position."""
     return T.StructType([T.StructField(name, T.StringType(), True) for name in layout.fields])
