@@ -142,6 +142,35 @@ def hit_pairs(cmp: CrossComparison) -> DataFrame:
     ).drop("_r")
 
 
+def match_lists(cmp: CrossComparison) -> DataFrame:
+    """Per distinct site record with anchors in the band: ``<keys>,
+    record_no, matches, n_matches``, the anchors' record numbers sorted
+    byte by byte (repeated when two anchor records share one).
+
+    Site records at one position share their anchors, so each list is
+    built once per position and then given to the records there.
+    """
+    pairs = position_pairs(weighted_positions(cmp.site_points).select("lat", "lon"), cmp.anchor_positions,
+                           cmp.max_m, cmp.min_m, cmp.broadcast_anchors)
+    recs = (
+        cmp.anchor_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy(F.col("lat").alias("anchor_lat"), F.col("lon").alias("anchor_lon"), "record_no")
+        .agg(F.count(F.lit(1)).cast("int").alias("c"))
+    )
+    per_position = (
+        pairs.join(recs, ["anchor_lat", "anchor_lon"])
+        .groupBy("lat", "lon")
+        .agg(F.collect_list(F.struct("record_no", "c")).alias("_rc"))
+        .select(
+            "lat", "lon",
+            F.sort_array(F.flatten(F.transform("_rc", lambda x: F.array_repeat(x["record_no"], x["c"])))).alias("matches"),
+        )
+    )
+    return cmp.site_points.join(per_position, ["lat", "lon"]).select(
+        *cmp.keys, "record_no", "matches", F.size("matches").cast("long").alias("n_matches")
+    )
+
+
 def labelled_candidate_pairs(cmp: CrossComparison) -> DataFrame:
     """Site-anchor position pairs that share a grid cell, labelled 1 when
     in the band and 0 otherwise, with the number of record pairs each

@@ -90,6 +90,12 @@ def cross_radius_hits(spark: SparkSession, folder: str) -> DataFrame:
     return cross.hit_pairs(_cross(spark, folder))
 
 
+def cross_site_match_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct equipment record with anchors in the band, the sorted
+    anchor record numbers."""
+    return cross.match_lists(_cross(spark, folder))
+
+
 def capped_anchor_set(spark: SparkSession, folder: str) -> DataFrame:
     """The 10,000 anchor records of the capped parity cross job,
     projected to key and coordinate fields (coordinates trimmed)."""
