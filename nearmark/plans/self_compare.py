@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nearmark.layout import CURRENT, K6, Layout
 from nearmark.operators.cleaning import copy_counts
-from nearmark.operators.keys import attach_position_hits, flag_counts, key_position_counts
+from nearmark.operators.keys import attach_position_hits, best_row_per_key, flag_counts, key_position_counts
 from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import neighbour_weights, position_pairs, weighted_positions
 from nearmark.plans.points import first_lines, line_points
@@ -213,8 +213,5 @@ def best_label_per_key(cmp: SelfComparison) -> DataFrame:
     kp = attach_position_hits(
         key_position_counts(cmp.points, cmp.keys, {"record_no": F.max("record_no")}), cmp.position_hits
     )
-    labelled = kp.withColumn("hit", F.when(F.col("n") > 0, 1).otherwise(0))
-    return labelled.groupBy(*cmp.keys).agg(
-        F.max("hit").cast("int").alias("hit"),
-        F.max_by(F.col("record_no"), F.struct(F.col("hit"), F.col("record_no"))).alias("record_no"),
-    )
+    labelled = kp.withColumn("hit", F.when(F.col("n") > 0, 1).otherwise(0).cast("int"))
+    return best_row_per_key(labelled, cmp.keys, by="hit", pick="record_no")
