@@ -10,7 +10,16 @@ from nearmark.operators.keys import (
     key_position_counts,
     neighbor_counts,
 )
-from nearmark.operators.radius import candidate_pairs, neighbour_weights, position_pairs, radius_join, weighted_positions
+from nearmark.operators.radius import (
+    candidate_pairs,
+    filter_hits,
+    label_pairs,
+    neighbour_weights,
+    pair_distances,
+    position_pairs,
+    radius_join,
+    weighted_positions,
+)
 
 __all__ = [
     "attach_flags",
@@ -21,12 +30,15 @@ __all__ = [
     "count_keys",
     "distinct_records",
     "fill_blanks",
+    "filter_hits",
     "filter_has_coordinates",
     "first_rows",
     "flag_counts",
     "key_position_counts",
+    "label_pairs",
     "neighbor_counts",
     "neighbour_weights",
+    "pair_distances",
     "position_pairs",
     "radius_join",
     "weighted_positions",

@@ -115,6 +115,25 @@ def candidate_pairs(
     return pairs.withColumn("distance_m", d)
 
 
+def pair_distances(pairs: DataFrame, lat: str = "lat", lon: str = "lon", anchor_lat: str = "anchor_lat",
+                   anchor_lon: str = "anchor_lon", distance_col: str = "distance_m",
+                   radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """Add the great-circle distance in metres to a table of point pairs."""
+    return pairs.withColumn(distance_col, haversine_m(F.col(lat), F.col(lon), F.col(anchor_lat), F.col(anchor_lon), radius_m))
+
+
+def label_pairs(pairs: DataFrame, min_m: float = 0.0, max_m: float = 200.0, distance_col: str = "distance_m",
+                label_col: str = "hit") -> DataFrame:
+    """Keep every pair and add a 1/0 label for ``min_m < distance < max_m``."""
+    d = F.col(distance_col)
+    return pairs.withColumn(label_col, F.when((d > F.lit(float(min_m))) & (d < F.lit(float(max_m))), 1).otherwise(0))
+
+
+def filter_hits(pairs: DataFrame, label_col: str = "hit") -> DataFrame:
+    """Keep the pairs labelled as hits."""
+    return pairs.where(F.col(label_col) == 1)
+
+
 def weighted_positions(points: DataFrame, lat: str = "lat", lon: str = "lon", weight: str = "w") -> DataFrame:
     """Distinct usable positions with the number of rows at each.
 

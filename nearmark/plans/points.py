@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearmark.functions.dms import dms_degrees_of_trimmed, strip_spaces
+from nearmark.functions.dms import dms_degrees, dms_degrees_of_trimmed, strip_spaces
 from nearmark.layout import LAT_DMS, LON_DMS, Layout
 from nearmark.sources.extracts import split_fields
 
 
-def with_degrees(df: DataFrame, lat_dms: str = LAT_DMS, lon_dms: str = LON_DMS, sign: str = "degrees") -> DataFrame:
-    """Add decimal ``lat``/``lon`` (null where the DMS text is invalid).
+def with_degrees(df: DataFrame, lat_dms: str = LAT_DMS, lon_dms: str = LON_DMS, sign: str = "degrees",
+                 on_invalid: str = "null") -> DataFrame:
+    """Add decimal ``lat``/``lon``.
 
-    The text is trimmed, matched and split once per value in staged
+    ``on_invalid``: ``"null"`` leaves null where the DMS text is invalid,
+    ``"drop"`` removes such rows, ``"error"`` fails the query at the first
+    one.  The text is trimmed, matched and split once per value in staged
     projections, so the parse is not repeated for every use.
     """
+    if on_invalid == "error":
+        return df.withColumn("lat", dms_degrees(lat_dms, sign=sign, on_invalid="error")).withColumn(
+            "lon", dms_degrees(lon_dms, sign=sign, on_invalid="error"))
     staged = df.select(
         "*",
         strip_spaces(lat_dms).alias("_lat_t"),
@@ -26,6 +32,10 @@ def with_degrees(df: DataFrame, lat_dms: str = LAT_DMS, lon_dms: str = LON_DMS,
         dms_degrees_of_trimmed("_lat_t", sign).alias("lat"),
         dms_degrees_of_trimmed("_lon_t", sign).alias("lon"),
     )
+    if on_invalid == "drop":
+        return parsed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    if on_invalid != "null":
+        raise ValueError("on_invalid must be 'null', 'drop' or 'error'")
     return parsed
 
 

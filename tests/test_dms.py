@@ -64,3 +64,23 @@ def test_problem_labels(spark):
 def test_values_are_finite(spark):
     df = spark.createDataFrame([(t,) for t, _ in GOLDEN], "dms string")
     assert all(math.isfinite(r[0]) for r in df.select(dms_degrees("dms")).collect())
+
+
+def test_invalid_modes_of_a_table(spark):
+    from nearmark.plans.points import with_degrees
+
+    df = spark.createDataFrame([("37:0.0/0", "127:0.0/0"), ("bad", "127:0.0/0")], "lat_dms string, lon_dms string")
+    assert with_degrees(df).where("lat IS NULL").count() == 1
+    assert with_degrees(df, on_invalid="drop").count() == 1
+    with pytest.raises(Exception):
+        with_degrees(df, on_invalid="error").collect()
+
+
+def test_pair_operators(spark):
+    from nearmark.operators.radius import filter_hits, label_pairs, pair_distances
+
+    pairs = spark.createDataFrame([(37.0, 127.0, 37.0, 127.0), (37.0, 127.0, 37.001, 127.0), (37.0, 127.0, 38.0, 127.0)],
+                                  "lat double, lon double, anchor_lat double, anchor_lon double")
+    labelled = label_pairs(pair_distances(pairs))
+    assert [r.hit for r in labelled.collect()] == [0, 1, 0]
+    assert filter_hits(labelled).count() == 1
