@@ -12,6 +12,7 @@ counts, so late points inside the allowed delay are still counted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,7 @@ def located_lines(lines: DataFrame, layout: Layout = CURRENT, keys: tuple[str, .
     return materialize(line_points(lines.select("line").distinct(), layout, keys, carry=()), "stream_sites")
 
 
+
 def read_point_stream(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Survey points arriving as parquet files under ``path``."""
     reader = spark.readStream.schema(SURVEY_SCHEMA)
@@ -93,6 +95,57 @@ def run_point_hits(spark: SparkSession, lines: DataFrame, points_path: str, outp
     query.awaitTermination()
 
 
+def run_daily_key_hits(spark: SparkSession, lines: DataFrame, points_path: str, output_path: str,
+                       checkpoint_path: str, glob: str | None = None, max_m: float = 200.0,
+                       keys: tuple[str, ...] = K6) -> None:
+    """Keep daily hit counts per key up to date from every point available now.
+
+    Counts are emitted in update mode: each micro-batch appends the counts
+    it changed, tagged with its batch number, so the newest row of a
+    (day, key) is its current count (see :func:`current_daily_key_hits`).
+    Late points inside the watermark update their day again.
+    """
+    hits = point_hits(located_lines(lines, keys=keys), read_point_stream(spark, points_path, glob), max_m=max_m)
+    counts = daily_key_hits(hits, keys)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select(
+            F.col("window.start").alias("window_start"), *keys, "n_hits", F.lit(batch_id).cast("long").alias("batch_id")
+        ).write.mode("append").parquet(output_path)
+
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(append_batch)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def current_daily_key_hits(spark: SparkSession, output_path: str, keys: tuple[str, ...] = K6) -> DataFrame:
+    """The current count of each (day, key): its row from the newest batch."""
+    schema = T.StructType(
+        [T.StructField("window_start", T.TimestampType())]
+        + [T.StructField(k, T.StringType()) for k in keys]
+        + [T.StructField("n_hits", T.LongType()), T.StructField("batch_id", T.LongType())]
+    )
+    try:
+        log = spark.read.schema(schema).parquet(output_path)
+    except AnalysisException:
+        log = spark.createDataFrame([], schema)
+    return log.groupBy("window_start", *keys).agg(F.max_by("n_hits", "batch_id").alias("n_hits"))
+
+
+def survey_daily_key_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey-point hits per six-field key and UTC observation day, counted
+    by the streaming matcher: ``window_start, <keys>, n_hits``."""
+    lines = spark.read.parquet(f"{folder.rstrip('/')}/unit_lines.parquet").select("line")
+    out = fresh_output_path(spark, "survey_daily_key_hits")
+    run_daily_key_hits(spark, lines, folder, out, out + "-checkpoint", glob="survey_points.parquet")
+    return current_daily_key_hits(spark, out).select("window_start", *K6, "n_hits")
+
+
 def survey_point_stream_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The survey points of a table folder matched as a stream; returns the
     appended hits ``record_no, point_id, observed_at, distance_m``."""

@@ -49,3 +49,21 @@ def test_stream_hits_with_duplicates_and_late_points(spark, scratch):
     rows = spark.sql("SELECT * FROM daily_hits").collect()
     per_day = sorted((r.window.start.date().isoformat(), r.unit_id, r.n_hits) for r in rows)
     assert per_day == [("2026-04-01", "U1", 1), ("2026-04-01", "U2", 1), ("2026-05-01", "U1", 1), ("2026-05-01", "U2", 1)]
+
+
+def test_daily_counts_take_late_files_in_a_later_run(spark, scratch):
+    from nearmark.streaming.survey_stream import current_daily_key_hits, run_daily_key_hits
+
+    lines = spark.createDataFrame([(unit(1, "U1"),)], "line string")
+    folder, out, ckpt = scratch / "points", str(scratch / "daily"), str(scratch / "daily-ckpt")
+    day = dt.datetime(2026, 6, 10, 8, 0)
+    write_points(spark, folder, [(1, 37.0 + NORTH_100M, 127.0, day, "GPS-A", 2.0)])
+    run_daily_key_hits(spark, lines, str(folder), out, ckpt)
+    first = {(r.window_start.date().isoformat(), r.unit_id): r.n_hits for r in current_daily_key_hits(spark, out).collect()}
+    assert first == {("2026-06-10", "U1"): 1}
+    # A later file brings another point of the same day and one observed 20 days earlier.
+    write_points(spark, folder, [(2, 37.0 + NORTH_100M, 127.0, day, "GPS-B", 2.0),
+                                 (3, 37.0 + NORTH_100M, 127.0, day - dt.timedelta(days=20), "GPS-C", 2.0)])
+    run_daily_key_hits(spark, lines, str(folder), out, ckpt)
+    second = {(r.window_start.date().isoformat(), r.unit_id): r.n_hits for r in current_daily_key_hits(spark, out).collect()}
+    assert second == {("2026-06-10", "U1"): 2, ("2026-05-21", "U1"): 1}
