@@ -33,6 +33,10 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("output", nargs="?", help="CSV output folder; without it the first 100 keys are printed")
     c.add_argument("--legacy", action="store_true", help="the extract has the older 38-field layout")
 
+    c = sub.add_parser("self-hit-pairs", help="write every pair of lines in the band as site|anchor|metres text")
+    c.add_argument("extract")
+    c.add_argument("output")
+
     c = sub.add_parser("survey-flags", help="flag six-field keys near GPS survey points")
     c.add_argument("extract")
     c.add_argument("points", help="parquet table of survey points")
@@ -67,6 +71,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             for row in flags.orderBy(*K6).limit(100).collect():
                 print(",".join(row))
+    elif args.command == "self-hit-pairs":
+        file_jobs.run_hit_pairs_text_export(spark, args.extract, args.output, args.radius, args.format)
     elif args.command == "survey-flags":
         write_csv(file_jobs.survey_point_flags(spark, args.extract, args.points, args.radius, args.format), args.output)
     elif args.command == "quarantine":

@@ -8,6 +8,9 @@ refuses an output folder that already exists, before any work is done.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nearmark.functions.text import fixed3_text
 
 from nearmark.layout import CURRENT, K6, K7, LEGACY
 from nearmark.plans import cross_compare as cross
@@ -15,7 +18,7 @@ from nearmark.plans import quality
 from nearmark.plans import self_compare as selfc
 from nearmark.plans import survey_compare as survey
 from nearmark.sources.extracts import csv_fields, read_delimited_files, read_extract_lines, spread
-from nearmark.sources.sinks import write_csv, write_table
+from nearmark.sources.sinks import write_csv, write_table, write_text_lines
 
 
 def _records(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -49,6 +52,16 @@ def self_proximity_flags(spark: SparkSession, extract_path: str, anchor_limit: i
     return selfc.key_flags(cmp).select(*K6, "flag")
 
 
+def run_hit_pairs_text_export(spark: SparkSession, extract_path: str, output_path: str, max_m: float = 200.0,
+                              fmt: str = "text") -> None:
+    """Write every ordered pair of distinct lines in the band as a text line
+    ``site_record_no|anchor_record_no|metres`` (metres rounded half up, 3 decimals)."""
+    lines = read_extract_lines(spark, extract_path, fmt)
+    hits = selfc.hit_pairs(selfc.compare_with_itself(lines, CURRENT, K6, max_m=max_m))
+    text = hits.select(F.concat_ws("|", "site_record_no", "anchor_record_no", fixed3_text("distance_m")).alias("line"))
+    write_text_lines(text, output_path)
+
+
 def survey_point_flags(spark: SparkSession, extract_path: str, points_path: str, max_m: float = 200.0,
                        fmt: str = "text") -> DataFrame:
     """Per six-field key, the survey points in the band and the flag."""

@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearmark.functions.text import fixed3_text
 from nearmark.layout import CURRENT, K6, K7, LEGACY, PROJECTED_CURRENT, PROJECTED_LEGACY
 from nearmark.operators.cleaning import distinct_records, fill_blanks
 from nearmark.operators.keys import count_keys
 from nearmark.plans import cross_compare as cross
+from nearmark.plans import file_jobs
 from nearmark.plans import quality
 from nearmark.plans import self_compare as selfc
 from nearmark.plans import survey_compare as survey
 from nearmark.session import fresh_output_path
 from nearmark.sources.extracts import csv_fields, read_extract_lines, split_fields, spread
-from nearmark.sources.sinks import CSV_WRITE_OPTIONS, write_csv, write_table, write_text_lines
+from nearmark.sources.sinks import CSV_WRITE_OPTIONS, write_csv, write_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -192,13 +192,9 @@ def site_match_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def hit_pairs_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Self hit pairs written as ``site|anchor|distance`` text lines (3
-    decimals), read back from the written folder."""
-    hits = selfc.hit_pairs(_self(spark, folder))
-    text = hits.select(
-        F.concat_ws("|", "site_record_no", "anchor_record_no", fixed3_text("distance_m")).alias("line")
-    )
+    decimals) to a new folder, read back from it."""
     path = fresh_output_path(spark, "hit_pairs_text_export")
-    write_text_lines(text, path)
+    file_jobs.run_hit_pairs_text_export(spark, f"{folder.rstrip('/')}/unit_lines.parquet", path, fmt="parquet")
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

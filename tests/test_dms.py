@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from nearmark.functions.dms import coordinate_problem, dms_degrees, dms_is_valid
 

@@ -44,3 +44,12 @@ def test_cli_self_flags(spark, scratch):
     main(["self-flags", extract, out])
     got = {r[0]: r[-1] for r in spark.read.csv(out).collect()}
     assert got == {"U1": "Y", "U2": "Y", "U3": "N"}
+
+
+def test_cli_hit_pairs_text(spark, scratch):
+    extract = write_extract(scratch / "units", [unit(1, "37:0.0/0", "U1"), unit(2, "37:0.3/0", "U2"), unit(3, "50:0.0/0", "U3")])
+    out = str(scratch / "pairs")
+    main(["self-hit-pairs", extract, out])
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["R1|R2|92.689", "R2|R1|92.689"]
+    with pytest.raises(Exception):
+        main(["self-hit-pairs", extract, out])

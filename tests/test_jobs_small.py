@@ -4,9 +4,8 @@ All record values are made up for the test.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
-from helpers import legacy_line, make_line, rows_of
+from helpers import legacy_line, make_line
 from nearmark.layout import CURRENT, K6, K7, LEGACY
 from nearmark.plans import cross_compare as cross
 from nearmark.plans import self_compare as selfc

@@ -6,7 +6,6 @@ The lines are made up for the test.
 import math
 
 from helpers import make_line
-from nearmark.layout import K6
 from nearmark.plans import self_compare as selfc
 
 NORTH = 100.0 / (6372800.0 * math.pi / 180.0)

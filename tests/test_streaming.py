@@ -7,7 +7,6 @@ import datetime as dt
 import math
 
 from helpers import make_line
-from nearmark.layout import K6
 from nearmark.streaming.survey_stream import SURVEY_SCHEMA, daily_key_hits, located_lines, point_hits, read_point_stream
 
 NORTH_100M = 100.0 / (6372800.0 * math.pi / 180.0)
