@@ -10,6 +10,7 @@ from nearmark.operators.keys import (
     key_position_counts,
     neighbor_counts,
 )
+from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import (
     candidate_pairs,
     filter_hits,
@@ -36,6 +37,7 @@ __all__ = [
     "flag_counts",
     "key_position_counts",
     "label_pairs",
+    "materialize",
     "neighbor_counts",
     "neighbour_weights",
     "pair_distances",

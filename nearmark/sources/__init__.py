@@ -5,6 +5,7 @@ from nearmark.sources.extracts import (
     read_delimited_files,
     read_extract_lines,
     split_fields,
+    spread,
     string_schema,
 )
 from nearmark.sources.sinks import write_csv, write_table, write_text_lines
@@ -15,6 +16,7 @@ __all__ = [
     "read_delimited_files",
     "read_extract_lines",
     "split_fields",
+    "spread",
     "string_schema",
     "survey_anchor_points",
     "write_csv",
