@@ -41,3 +41,10 @@ def test_scan_prunes_survey_columns(spark, data_dir):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "device" not in text and "accuracy_m" not in text
+
+
+def test_scan_gets_filters_and_pruned_columns(spark, data_dir):
+    df = table_jobs.self_proximity_flags(spark, str(data_dir / "sf0.001"))
+    text = plan_text(df)
+    assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon)]" in text
+    assert "ReadSchema: struct<lat:double,lon:double>" in text
