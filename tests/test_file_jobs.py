@@ -53,3 +53,21 @@ def test_cli_hit_pairs_text(spark, scratch):
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["R1|R2|92.689", "R2|R1|92.689"]
     with pytest.raises(Exception):
         main(["self-hit-pairs", extract, out])
+
+
+def test_cli_cross_flags_survey_and_quarantine(spark, scratch):
+    sites = write_extract(scratch / "sites", [unit(1, "37:0.0/0", "U1"), unit(2, "38:0.0/0", "U2"), unit(3, "bad", "U3")])
+    anchors = write_extract(scratch / "anchors", [unit(9, "37:0.3/0", "UA"), unit(8, "", "UB")])
+    main(["cross-flags", sites, anchors, str(scratch / "flags")])
+    flags = {r[4]: r[-1] for r in spark.read.csv(str(scratch / "flags")).collect()}  # unit_id is the fifth key field
+    assert flags == {"U1": "Y", "U2": "N", "U3": "N"}
+
+    points = str(scratch / "points")
+    spark.createDataFrame([(1, 37.0 + 0.0009, 127.0)], "point_id long, lat double, lon double").write.parquet(points)
+    main(["survey-flags", sites, points, str(scratch / "survey")])
+    survey = {r[0]: (r[6], r[7]) for r in spark.read.csv(str(scratch / "survey")).collect()}
+    assert survey == {"U1": ("1", "Y"), "U2": ("0", "N"), "U3": ("0", "N")}
+
+    main(["quarantine", str(scratch / "quarantine"), f"unit_lines={sites}", f"anchor_lines={anchors}"])
+    bad = {(r.source, r.problem) for r in spark.read.parquet(str(scratch / "quarantine")).collect()}
+    assert bad == {("unit_lines", "lat_malformed"), ("anchor_lines", "lat_blank")}
