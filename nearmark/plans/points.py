@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nearmark.functions.dms import dms_degrees, dms_degrees_of_trimmed, strip_spaces
 from nearmark.layout import LAT_DMS, LON_DMS, Layout
+from nearmark.operators.cleaning import first_rows
 from nearmark.sources.extracts import split_fields
 
 
@@ -55,4 +56,4 @@ def line_points(
 
 def first_lines(lines: DataFrame, n: int, line_col: str = "line") -> DataFrame:
     """The first ``n`` distinct lines in byte order of their text."""
-    return lines.orderBy(F.col(line_col).asc()).limit(n)
+    return first_rows(lines, n, [line_col])

@@ -32,7 +32,8 @@ PARITY_ANCHOR_LIMIT = 10000
 class SelfComparison:
     """Distinct lines located, and the neighbour weight of each position.
 
-    ``points``: ``line, record_no, <keys>, lat, lon`` per distinct line.
+    ``points``: ``record_no, <keys>, lat, lon`` per distinct line, and
+    ``line`` itself when it was kept.
     ``position_hits``: ``lat, lon, n`` for every site position with ``n > 0``
     anchor lines in the band.
     """
