@@ -35,7 +35,7 @@ def test_cluster_session_without_shared_folder_is_refused():
 
 def test_configured_folder_is_used():
     assert shared_folder(_Session("yarn", conf={"spark.checkpoint.dir": "hdfs:///shared/ckpt"})) == "hdfs:///shared/ckpt"
-    assert shared_folder(_Session("k8s://x", folder="s3a://bucket/ckpt/abc")) == "s3a://bucket/ckpt/abc"
+    assert shared_folder(_Session("k8s://x", folder="hdfs:///team/ckpt/abc")) == "hdfs:///team/ckpt/abc"
 
 
 def test_output_paths_are_new_each_time():
