@@ -71,3 +71,12 @@ def test_cli_cross_flags_survey_and_quarantine(spark, scratch):
     main(["quarantine", str(scratch / "quarantine"), f"unit_lines={sites}", f"anchor_lines={anchors}"])
     bad = {(r.source, r.problem) for r in spark.read.parquet(str(scratch / "quarantine")).collect()}
     assert bad == {("unit_lines", "lat_malformed"), ("anchor_lines", "lat_blank")}
+
+
+def test_cli_reads_parquet_extracts_and_previews(spark, data_dir, capsys):
+    extract = str(data_dir / "sf0.001" / "unit_lines.parquet")
+    main(["--format", "parquet", "self-flags", extract])
+    printed = [l for l in capsys.readouterr().out.splitlines() if l.count(",") == 6]
+    assert len(printed) == 100
+    assert printed == sorted(printed, key=lambda l: [f.encode() for f in l.split(",")[:6]])
+    assert {l.rsplit(",", 1)[1] for l in printed} <= {"Y", "N"}
