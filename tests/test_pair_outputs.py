@@ -4,8 +4,10 @@ import math
 
 from pyspark.sql import functions as F
 
-from nearmark.layout import K6
+from nearmark.layout import CURRENT, K6
+from nearmark.plans import cross_compare as cross
 from nearmark.plans import table_jobs
+from nearmark.sources.extracts import csv_fields, read_extract_lines
 
 R = 6372800.0
 
@@ -27,7 +29,8 @@ def test_pair_labels_weigh_up_to_the_hits(spark, data_dir):
 
 def test_same_latitude_matches_equal_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    cmp = table_jobs._cross(spark, folder)
+    read = lambda name: csv_fields(read_extract_lines(spark, f"{folder}/{name}.parquet", "parquet"), CURRENT)
+    cmp = cross.compare_across(read("unit_lines"), read("anchor_lines"))
     sites = {}
     for r in cmp.site_points.where("lat IS NOT NULL AND lon IS NOT NULL").collect():
         sites[(r.lat, r.lon)] = sites.get((r.lat, r.lon), 0) + 1
