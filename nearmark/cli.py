@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from nearmark.layout import K6
 from nearmark.plans import file_jobs
+from nearmark.sources.extracts import read_extract_lines
 from nearmark.sources.sinks import write_csv
+from nearmark.streaming import survey_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,6 +44,18 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("points", help="parquet table of survey points")
     c.add_argument("output")
 
+    c = sub.add_parser("survey-stream", help="match newly arrived survey point files; append hits as parquet")
+    c.add_argument("extract")
+    c.add_argument("points", help="folder where survey point parquet files arrive")
+    c.add_argument("output")
+    c.add_argument("checkpoint", help="stream checkpoint folder (remembers the files already read)")
+
+    c = sub.add_parser("survey-daily", help="keep daily hit counts per key current from arriving survey points")
+    c.add_argument("extract")
+    c.add_argument("points", help="folder where survey point parquet files arrive")
+    c.add_argument("output")
+    c.add_argument("checkpoint", help="stream checkpoint folder (remembers the files already read)")
+
     c = sub.add_parser("quarantine", help="write lines with unreadable coordinates")
     c.add_argument("output")
     c.add_argument("extracts", nargs="+", help="NAME=PATH pairs")
@@ -75,6 +89,10 @@ def main(argv: list[str] | None = None) -> None:
         file_jobs.run_hit_pairs_text_export(spark, args.extract, args.output, args.radius, args.format)
     elif args.command == "survey-flags":
         write_csv(file_jobs.survey_point_flags(spark, args.extract, args.points, args.radius, args.format), args.output)
+    elif args.command in ("survey-stream", "survey-daily"):
+        lines = read_extract_lines(spark, args.extract, args.format)
+        run = survey_stream.run_point_hits if args.command == "survey-stream" else survey_stream.run_daily_key_hits
+        run(spark, lines, args.points, args.output, args.checkpoint, max_m=args.radius)
     elif args.command == "quarantine":
         extracts = dict(item.split("=", 1) for item in args.extracts)
         file_jobs.run_quarantine(spark, extracts, args.output, args.format)

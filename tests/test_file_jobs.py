@@ -80,3 +80,18 @@ def test_cli_reads_parquet_extracts_and_previews(spark, data_dir, capsys):
     assert len(printed) == 100
     assert printed == sorted(printed, key=lambda l: [f.encode() for f in l.split(",")[:6]])
     assert {l.rsplit(",", 1)[1] for l in printed} <= {"Y", "N"}
+
+
+def test_cli_survey_stream_runs_incrementally(spark, scratch):
+    extract = write_extract(scratch / "units", [unit(1, "37:0.0/0", "U1"), unit(2, "50:0.0/0", "U2")])
+    points, out, ckpt = scratch / "arrivals", str(scratch / "hits"), str(scratch / "ckpt")
+    schema = "point_id long, lat double, lon double, observed_at timestamp, device string, accuracy_m double"
+    import datetime as dt
+    when = dt.datetime(2026, 3, 1)
+    spark.createDataFrame([(1, 37.0009, 127.0, when, "GPS-A", 1.0)], schema).write.mode("append").parquet(str(points))
+    main(["survey-stream", extract, str(points), out, ckpt])
+    assert [(r.record_no, r.point_id) for r in spark.read.parquet(out).collect()] == [("R1", 1)]
+    spark.createDataFrame([(2, 50.0009, 10.0, when, "GPS-B", 1.0), (3, 37.0, 127.0009, when, "GPS-B", 1.0)],
+                          schema).write.mode("append").parquet(str(points))
+    main(["survey-stream", extract, str(points), out, ckpt])
+    assert sorted((r.record_no, r.point_id) for r in spark.read.parquet(out).collect()) == [("R1", 1), ("R1", 3)]
