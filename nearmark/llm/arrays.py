@@ -117,6 +117,7 @@ def table_sum(frame: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.n
         for batch in batches:
             for i, kind, part in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 part = np.frombuffer(part, kind)
+                part = part.astype(np.int64) if part.dtype.kind in "iu" else part
                 sums[i] = sums[i] + part if i in sums else part
         for i, part in sums.items():
             yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int32()), "kind": [part.dtype.str], "part": [part.tobytes()]})

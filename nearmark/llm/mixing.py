@@ -26,7 +26,7 @@ from nearmark.operators.materialize import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 2_000
 MERGED_BLOCKS = 100
-LANDING_ROWS = 10
+LANDING_ROWS = 13
 #: Sources that are sent to every task; a longer list is joined by shuffling.
 BROADCAST_SOURCES = 100_000
 ROW = "key {key}, source_no long, size long, ticket long, block long, share double, extra int"
@@ -78,11 +78,11 @@ def _move(rows: list[list]) -> None:
 
 
 def _land(rows: list[list]) -> None:
-    """Settle the last rows: of all choices within one document of the expected number, the one nearest to the expected words."""
+    """Settle the last rows: of all choices within three documents of the expected number, the one nearest to the expected words."""
     taken = (np.arange(2 ** len(rows))[:, None] >> np.arange(len(rows))) & 1
     share, size = np.array([row[5] for row in rows]), np.array([row[2] for row in rows])
     off_words, off_number = np.abs((taken - share) @ size), np.abs((taken - share).sum(1))
-    best = np.lexsort((off_number, off_words, off_number > 1))[0]
+    best = np.lexsort((off_number, off_words, off_number > 3))[0]
     for row, t in zip(rows, taken[best]):
         row[5] = float(t)
 

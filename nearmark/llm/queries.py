@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearmark.llm import language, lm_scoring, mixing, quality_classifier, quality_rules, token_counts, toxicity, warc
+from nearmark.llm import decontamination, language, lm_scoring, mixing, ngram_join, quality_classifier, quality_rules, token_counts, toxicity, warc
 from nearmark.llm.sampling import fold
 from nearmark.session import fresh_output_path
 
@@ -90,3 +90,13 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         fields["warc-type"].alias("record_type"),
         F.when(revisit, page("warc-refers-to")).alias("refers_to"),
     )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each one belongs to by links of nine tenths of their 3-word shingles."""
+    return ngram_join.similar_groups(table(spark, folder, "documents"), size=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold, word for word or nearly so."""
+    return decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
