@@ -104,14 +104,24 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * left >= percent * (n + m))
 
 
-def _verified(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.  The suffix filter bounds their overlap segment by segment first."""
-    side = lambda name, table, column: table.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"), *([F.col("n").alias(f"n_{name}")] if column == "segments" else []))
-    total = F.col("n_a") + F.col("n_b")
+def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, ranks: np.ndarray, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    The suffix filter comes first: it bounds the overlap by what each segment
+    of the two sets can share.  Only documents in a pair that passes have
+    their whole sets built.
+    """
+    counts = lambda name: members.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("segments").alias(f"segments_{name}"))
+    grams = lambda name: sets.select(F.col("id").alias(name), F.col("grams").alias(f"grams_{name}"))
     most = F.aggregate(F.zip_with("segments_a", "segments_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    hopeful = pairs.distinct().join(side("a", members, "segments"), "a").join(side("b", members, "segments"), "b").where((100 + percent) * most >= percent * total)
-    whole = hopeful.select("a", "b", "n_a", "n_b").join(side("a", sets, "grams"), "a").join(side("b", sets, "grams"), "b")
-    return whole.where((100 + percent) * F.size(F.array_intersect("grams_a", "grams_b")) >= percent * total).select("a", "b")
+    total = F.col("n_a") + F.col("n_b")
+    hopeful = pairs.distinct().join(counts("a"), "a").join(counts("b"), "b").where((100 + percent) * most >= percent * total)
+    hopeful = materialize(hopeful.select("a", "b", "n_a", "n_b"), "pairs")
+    wanted = materialize(hopeful.select(F.col("a").alias("id")).union(hopeful.select("b")).distinct(), "wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    sets = materialize(_sets(texts.join(wanted, "id", "left_semi"), ranks, size), "sets")
+    whole = hopeful.join(grams("a"), "a").join(grams("b"), "b")
+    return materialize(whole.where((100 + percent) * F.size(F.array_intersect("grams_a", "grams_b")) >= percent * total).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,15 +142,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         "members",
     )
     postings = members.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
-    lists = postings.groupBy("gram").agg(F.count("*").alias("found"), F.min(F.struct("at", "id", "n")).alias("first")).where("found > 1")
+    lists = postings.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1").select("gram")
     postings = materialize(postings.join(lists, "gram"), "postings")
-    wanted = materialize(postings.select("id").distinct(), "wanted")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    sets = materialize(_sets(texts.join(wanted, "id", "left_semi"), ranks, size), "sets")
 
-    nearest = postings.select("id", "n", "at", F.col("first.id").alias("b"), F.col("first.n").alias("m"), F.col("first.at").alias("to"))
-    links = materialize(_verified(nearest.where((F.col("id") != F.col("b")) & _may_link(percent)).select(F.col("id").alias("a"), "b"), members, sets, percent), "links")
-    groups = components(links)
+    first = postings.groupBy("gram").agg(F.min(F.struct("at", "id", "n")).alias("first")).select("gram", F.col("first.id").alias("b"), F.col("first.n").alias("m"), F.col("first.at").alias("to"))
+    nearest = postings.join(first, "gram").where((F.col("id") != F.col("b")) & _may_link(percent)).select(F.col("id").alias("a"), "b")
+    groups = components(_verified(nearest, members, texts, ranks, size, percent))
 
     placed = postings.select("gram", "id", "n", "at").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = materialize(placed, "placed")
@@ -150,8 +157,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     others = apart.where("component <> largest")
     everyone = apart.select("gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"), F.col("component").alias("group"))
     differ = (F.col("component") != F.col("group")) & ((F.col("group") == F.col("largest")) | (F.col("id") < F.col("b")))
-    more = _verified(others.join(everyone, "gram").where(differ & _may_link(percent)).select(F.col("id").alias("a"), "b"), members, sets, percent)
-    groups = components(links.union(more))
+    more = _verified(others.join(everyone, "gram").where(differ & _may_link(percent)).select(F.col("id").alias("a"), "b"), members, texts, ranks, size, percent)
+    groups = components(groups.toDF("a", "b").union(more))
 
     named = members.select(*same_set, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
     return profiles.select("id", *same_set).join(named, same_set, "left").select(
