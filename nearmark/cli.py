@@ -17,7 +17,6 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="nearmark", description="Proximity flagging of equipment extracts.")
     p.add_argument("--format", default="text", choices=("text", "parquet"), help="extract storage format")
     p.add_argument("--radius", type=float, default=200.0, help="upper distance bound in metres (exclusive)")
-    p.add_argument("--anchor-limit", type=int, default=None, help="keep only the first N anchors (parity runs)")
     sub = p.add_subparsers(dest="command", required=True)
 
     c = sub.add_parser("cross-enrich", help="flag site records against an anchor extract, write enriched CSV")
@@ -50,11 +49,10 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("output")
     c.add_argument("checkpoint", help="stream checkpoint folder (remembers the files already read)")
 
-    c = sub.add_parser("survey-daily", help="keep daily hit counts per key current from arriving survey points")
+    c = sub.add_parser("survey-daily", help="daily hit counts per key from all hits that survey-stream has appended")
     c.add_argument("extract")
-    c.add_argument("points", help="folder where survey point parquet files arrive")
+    c.add_argument("hits", help="output folder of survey-stream")
     c.add_argument("output")
-    c.add_argument("checkpoint", help="stream checkpoint folder (remembers the files already read)")
 
     c = sub.add_parser("quarantine", help="write lines with unreadable coordinates")
     c.add_argument("output")
@@ -73,12 +71,12 @@ def main(argv: list[str] | None = None) -> None:
     )
     if args.command == "cross-enrich":
         file_jobs.run_cross_proximity_enrich(spark, args.sites, args.anchors, args.output,
-                                             args.anchor_limit, args.radius, args.format)
+                                             args.radius, args.format)
     elif args.command == "cross-flags":
         file_jobs.run_cross_proximity_flags(spark, args.sites, args.anchors, args.output,
-                                            args.anchor_limit, args.radius, args.format)
+                                            args.radius, args.format)
     elif args.command == "self-flags":
-        flags = file_jobs.self_proximity_flags(spark, args.extract, args.anchor_limit, args.radius,
+        flags = file_jobs.self_proximity_flags(spark, args.extract, args.radius,
                                                args.legacy, args.format)
         if args.output:
             write_csv(flags, args.output)
@@ -89,10 +87,13 @@ def main(argv: list[str] | None = None) -> None:
         file_jobs.run_hit_pairs_text_export(spark, args.extract, args.output, args.radius, args.format)
     elif args.command == "survey-flags":
         write_csv(file_jobs.survey_point_flags(spark, args.extract, args.points, args.radius, args.format), args.output)
-    elif args.command in ("survey-stream", "survey-daily"):
+    elif args.command == "survey-stream":
         lines = read_extract_lines(spark, args.extract, args.format)
-        run = survey_stream.run_point_hits if args.command == "survey-stream" else survey_stream.run_daily_key_hits
-        run(spark, lines, args.points, args.output, args.checkpoint, max_m=args.radius)
+        survey_stream.run_point_hits(spark, lines, args.points, args.output, args.checkpoint, max_m=args.radius)
+    elif args.command == "survey-daily":
+        with file_jobs.new_output(spark, args.output):
+            sites = survey_stream.located_lines(read_extract_lines(spark, args.extract, args.format))
+            survey_stream.daily_key_hits(sites, survey_stream.collected_hits(spark, args.hits)).write.parquet(args.output)
     elif args.command == "quarantine":
         extracts = dict(item.split("=", 1) for item in args.extracts)
         file_jobs.run_quarantine(spark, extracts, args.output, args.format)

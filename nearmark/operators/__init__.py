@@ -1,6 +1,6 @@
 """DataFrame-in, DataFrame-out building blocks of the proximity jobs."""
 
-from nearmark.operators.cleaning import copy_counts, distinct_records, fill_blanks, filter_has_coordinates, first_rows
+from nearmark.operators.cleaning import copy_counts, distinct_records, fill_blanks, filter_has_coordinates
 from nearmark.operators.keys import (
     attach_flags,
     attach_position_hits,
@@ -10,7 +10,7 @@ from nearmark.operators.keys import (
     key_position_counts,
     neighbor_counts,
 )
-from nearmark.operators.materialize import materialize
+from nearmark.operators.materialize import materialize, temporary_tables
 from nearmark.operators.radius import (
     candidate_pairs,
     filter_hits,
@@ -33,7 +33,6 @@ __all__ = [
     "fill_blanks",
     "filter_hits",
     "filter_has_coordinates",
-    "first_rows",
     "flag_counts",
     "key_position_counts",
     "label_pairs",
@@ -43,5 +42,6 @@ __all__ = [
     "pair_distances",
     "position_pairs",
     "radius_join",
+    "temporary_tables",
     "weighted_positions",
 ]

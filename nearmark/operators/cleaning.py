@@ -24,45 +24,3 @@ def filter_has_coordinates(df: DataFrame, lat: str = "lat_dms", lon: str = "lon_
 def copy_counts(lines: DataFrame, line_col: str = "line", count_col: str = "n_copies") -> DataFrame:
     """Each distinct value with the number of rows carrying it."""
     return lines.groupBy(line_col).agg(F.count(F.lit(1)).cast("long").alias(count_col))
-
-
-def first_rows(df: DataFrame, n: int, order_by: list[str], merge_limit: int = 2_000_000, seed: int = 17) -> DataFrame:
-    """The first ``n`` rows in a total order (byte order for strings).
-
-    The order columns must hold no nulls.  Spark's ordered limit hands the
-    first ``n`` rows of every partition to one merging task.  When that
-    would exceed ``merge_limit`` rows, the input is written once, a cut-off
-    row is taken from a small sample, and only the rows at or below it -- at
-    least ``n`` of them, checked by a count -- go into the ordered limit.
-    The result is the same either way.
-    """
-    if not order_by:
-        raise ValueError("an ordered limit needs order_by columns")
-    ordered = [F.col(c).asc() for c in order_by]
-    from nearmark.sources.extracts import partition_count
-
-    parts = partition_count(df)
-    if parts is None or parts * n <= merge_limit:
-        return df.orderBy(*ordered).limit(n)
-    from nearmark.operators.materialize import materialize
-
-    table = materialize(df, "ordered_limit_input")
-    total = table.count()
-    if total <= n:
-        return table
-    key = F.struct(*[F.col(c) for c in order_by])
-    # Aim for about twice n rows at or below the cut-off; widen on a miss.
-    for factor in (2.0, 8.0, 32.0):
-        fraction = min(1.0, 64.0 * n / total)
-        rank = max(1, min(int(fraction * n * factor), int(fraction * total)))
-        cut = (
-            table.sample(fraction=fraction, seed=seed).orderBy(*ordered).limit(rank)
-            .agg(F.max(key).alias("cut")).first()["cut"]
-        )
-        if cut is None:
-            continue
-        bound = F.struct(*[F.lit(cut[c]).alias(c) for c in order_by])
-        kept = table.where(key <= bound)
-        if kept.count() >= n:
-            return kept.orderBy(*ordered).limit(n)
-    return table.orderBy(*ordered).limit(n)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearmark.operators.radius import position_pairs, weighted_positions
+
 
 def key_position_counts(points: DataFrame, keys: list[str] | tuple[str, ...], extra_aggs: dict | None = None) -> DataFrame:
     """Rows per (key, position); the position may be null.
@@ -51,6 +53,13 @@ def flag_counts(counts: DataFrame, count_col: str = "n_hits", flag_col: str = "f
     return out if keep_count else out.drop(count_col)
 
 
+def near_key_flags(points: DataFrame, anchors: DataFrame, keys: list[str] | tuple[str, ...], max_m: float = 200.0, min_m: float = 0.0) -> DataFrame:
+    """``<keys>, flag`` for every key of ``points`` (keys, lat, lon): ``Y`` if one of its points has an anchor in the band."""
+    pairs = position_pairs(weighted_positions(points), weighted_positions(anchors), max_m, min_m)
+    near = points.join(pairs.select("lat", "lon").distinct(), ["lat", "lon"], "left_semi").select(*keys).distinct()
+    return attach_flags(points.select(*keys).distinct(), near.withColumn("flag", F.lit("Y")), keys)
+
+
 def attach_flags(records: DataFrame, flags: DataFrame, keys: list[str] | tuple[str, ...], flag_col: str = "flag") -> DataFrame:
     """Put each key's flag on every record of the key (``N`` when absent)."""
     return records.join(flags, list(keys), "left").withColumn(flag_col, F.coalesce(F.col(flag_col), F.lit("N")))

@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from nearmark.session import fresh_output_path
+from pyspark.sql import DataFrame, SparkSession
 
+from nearmark.session import fresh_output_path, remove_folder
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary tables", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the tables that :func:`materialize` writes inside, but for those it is told to keep.
+
+    Results must be written, or kept, before the block ends.
+    """
+    paths: list[str] = []
+    token = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in paths:
+            remove_folder(spark, path)
+
+
+def materialize(df: DataFrame, name: str = "stage", keep: bool = False) -> DataFrame:
     """Write ``df`` as parquet under the session's shared folder and read it back.
 
     Used where one expensive intermediate (copy removal and coordinate
@@ -19,5 +41,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_output_path(spark, name)
+    if not keep and (paths := _temporary.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

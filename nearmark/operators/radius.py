@@ -57,7 +57,6 @@ def radius_join(
     anchor_lat: str = "anchor_lat",
     anchor_lon: str = "anchor_lon",
     distance_col: str = "distance_m",
-    broadcast_anchors: bool = False,
     radius_m: float = EARTH_RADIUS_M,
     equal: tuple[tuple[str, str], ...] = (),
 ) -> DataFrame:
@@ -67,20 +66,19 @@ def radius_join(
     carries ``anchor_lat``/``anchor_lon``; all other columns of both pass
     through, so their names must not clash.  Rows whose coordinates are null,
     NaN or infinite never match and are left out.  One row per matching pair,
-    with the distance in metres.  ``broadcast_anchors`` is for anchor tables
-    of a known small bound only.  ``equal`` adds (site column, anchor column)
+    with the distance in metres.  ``equal`` adds (site column, anchor column)
     pairs that must also be equal, as extra equi-join keys.
     """
     if max_m <= 0:
         raise ValueError("max_m must be positive")
-    pairs = _grid_join(sites, anchors, max_m, lat, lon, anchor_lat, anchor_lon, broadcast_anchors, equal)
+    pairs = _grid_join(sites, anchors, max_m, lat, lon, anchor_lat, anchor_lon, equal)
     d = haversine_m(F.col(lat), F.col(lon), F.col(anchor_lat), F.col(anchor_lon), radius_m)
     return pairs.withColumn(distance_col, d).where(
         (F.col(distance_col) > F.lit(float(min_m))) & (F.col(distance_col) < F.lit(float(max_m)))
     )
 
 
-def _grid_join(sites, anchors, max_m, lat, lon, anchor_lat, anchor_lon, broadcast_anchors=False, equal=()):
+def _grid_join(sites, anchors, max_m, lat, lon, anchor_lat, anchor_lon, equal=()):
     reach = float(max_m) + CELL_SLACK_M
     side = 2.0 * reach
     s = sites.where(is_finite(lat) & is_finite(lon))
@@ -88,8 +86,6 @@ def _grid_join(sites, anchors, max_m, lat, lon, anchor_lat, anchor_lon, broadcas
     a = anchors.where(is_finite(anchor_lat) & is_finite(anchor_lon))
     a = a.select("*", F.explode(_reach_cells(F.col(anchor_lat), F.col(anchor_lon), reach, side)).alias("_cell"))
     a = a.select(*anchors.columns, *[F.col("_cell").getField(n).alias("_a" + n) for n in _CELL])
-    if broadcast_anchors:
-        a = F.broadcast(a)
     cond = [F.col(n) == F.col("_a" + n) for n in _CELL] + [F.col(x) == F.col(y) for x, y in equal]
     return s.join(a, cond, "inner").drop(*_CELL, *["_a" + n for n in _CELL])
 
@@ -152,7 +148,6 @@ def neighbour_weights(
     anchor_positions: DataFrame,
     max_m: float = 200.0,
     min_m: float = 0.0,
-    broadcast_anchors: bool = False,
 ) -> DataFrame:
     """For each site position, the total anchor weight inside the band.
 
@@ -160,7 +155,7 @@ def neighbour_weights(
     ``lat, lon, w``.  Returns ``lat, lon, n`` for site positions with at
     least one anchor in the band.
     """
-    pairs = position_pairs(site_positions, anchor_positions, max_m, min_m, broadcast_anchors)
+    pairs = position_pairs(site_positions, anchor_positions, max_m, min_m)
     return pairs.groupBy("lat", "lon").agg(F.sum("anchor_w").alias("n"))
 
 
@@ -169,7 +164,6 @@ def position_pairs(
     anchor_positions: DataFrame,
     max_m: float = 200.0,
     min_m: float = 0.0,
-    broadcast_anchors: bool = False,
 ) -> DataFrame:
     """Pairs of distinct positions in the band.
 
@@ -180,4 +174,4 @@ def position_pairs(
     anchors = anchor_positions.select(
         F.col("lat").alias("anchor_lat"), F.col("lon").alias("anchor_lon"), F.col("w").alias("anchor_w")
     )
-    return radius_join(sites, anchors, max_m=max_m, min_m=min_m, broadcast_anchors=broadcast_anchors)
+    return radius_join(sites, anchors, max_m=max_m, min_m=min_m)

@@ -16,28 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearmark.layout import CURRENT, K7, LAT_DMS, LON_DMS, PROJECTED_CURRENT, Layout
-from nearmark.operators.cleaning import distinct_records, fill_blanks, first_rows
-from nearmark.operators.keys import attach_flags, attach_position_hits, flag_counts, key_position_counts
+from nearmark.operators.cleaning import distinct_records, fill_blanks
+from nearmark.operators.keys import attach_flags, attach_position_hits, flag_counts, key_position_counts, near_key_flags
 from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import candidate_pairs, neighbour_weights, position_pairs, radius_join, weighted_positions
 from nearmark.plans.points import with_degrees
 
-# Number of anchor records the capped (parity) cross job keeps.
-PARITY_ANCHOR_LIMIT = 10000
-
-
 def clean_records(records: DataFrame) -> DataFrame:
     """Remove exact copies of records, then fill nulls with empty text."""
     return fill_blanks(distinct_records(records))
 
 
-def capped_anchor_records(anchor_records: DataFrame, layout: Layout = CURRENT,
-                          limit: int = PARITY_ANCHOR_LIMIT) -> DataFrame:
-    """The first ``limit`` cleaned anchor records, ordered by all fields in
-    position order, each compared byte by byte."""
-    return first_rows(anchor_records, limit, list(layout.fields))
-
-
 def project_anchor_fields(anchor_records: DataFrame, fields: tuple[str, ...] = ("record_no",) + PROJECTED_CURRENT) -> DataFrame:
     """Key and coordinate fields of anchor records, coordinates trimmed."""
     cols = []
@@ -57,7 +46,6 @@ class CrossComparison:
     keys: tuple[str, ...]
     max_m: float
     min_m: float
-    broadcast_anchors: bool
 
 
 def compare_across(
@@ -67,7 +55,6 @@ def compare_across(
     keys: tuple[str, ...] = K7,
     max_m: float = 200.0,
     min_m: float = 0.0,
-    anchor_limit: int | None = None,
     keep_records: bool = True,
 ) -> CrossComparison:
     """Set up the comparison of site records (CSV fields) with anchor records.
@@ -76,26 +63,18 @@ def compare_across(
     parsed once; that table is written and every later step reads it.
     ``keep_records=False`` keeps only key, record number and position in
     it, for jobs that do not return whole records.
-
-    ``anchor_limit`` keeps only the first records in field order, as the
-    capped parity job does; the capped set has a fixed bound, so it is
-    broadcast.
     """
     cleaned = with_degrees(clean_records(site_records))
     if not keep_records:
         cleaned = cleaned.select(*keys, "record_no", "lat", "lon")
     sites = materialize(cleaned, "cross_sites")
-    anchors = clean_records(anchor_records)
-    if anchor_limit is not None:
-        anchors = capped_anchor_records(anchors, layout, anchor_limit)
-    anchors = project_anchor_fields(anchors, ("record_no", LAT_DMS, LON_DMS))
+    anchors = project_anchor_fields(clean_records(anchor_records), ("record_no", LAT_DMS, LON_DMS))
     site_points = sites.select(*keys, "record_no", "lat", "lon")
     anchor_points = materialize(with_degrees(anchors).drop(LAT_DMS, LON_DMS), "cross_anchors")
     anchor_positions = weighted_positions(anchor_points)
-    broadcast = anchor_limit is not None
     hits = neighbour_weights(weighted_positions(site_points).select("lat", "lon"), anchor_positions,
-                             max_m=max_m, min_m=min_m, broadcast_anchors=broadcast)
-    return CrossComparison(sites, site_points, anchor_points, anchor_positions, hits, tuple(keys), max_m, min_m, broadcast)
+                             max_m=max_m, min_m=min_m)
+    return CrossComparison(sites, site_points, anchor_points, anchor_positions, hits, tuple(keys), max_m, min_m)
 
 
 def neighbor_counts(cmp: CrossComparison) -> DataFrame:
@@ -109,13 +88,22 @@ def key_flags(cmp: CrossComparison) -> DataFrame:
     return flag_counts(neighbor_counts(cmp))
 
 
+def flags_by_key(site_records: DataFrame, anchor_records: DataFrame, keys: tuple[str, ...] = K7, max_m: float = 200.0, min_m: float = 0.0) -> DataFrame:
+    """``<keys>, flag`` of the site records, from keys and positions alone.
+
+    Copies of a record have the same key and position, so whole records needn't be shuffled to remove them.
+    """
+    points = lambda records, names: with_degrees(fill_blanks(records.select(*names, LAT_DMS, LON_DMS))).select(*names, "lat", "lon").distinct()
+    return near_key_flags(materialize(points(site_records, keys), "key_points"), points(anchor_records, ()), keys, max_m, min_m)
+
+
 def enrich_records(cmp: CrossComparison, layout: Layout = CURRENT) -> DataFrame:
     """Every distinct site record with its key's flag.
 
     Columns: the key fields, the other fields in position order, ``flag``.
     """
     others = [f for f in layout.fields if f not in cmp.keys]
-    return attach_flags(cmp.sites.drop("lat", "lon"), key_flags(cmp), cmp.keys).select(*cmp.keys, *others, "flag")
+    return attach_flags(cmp.sites.drop("lat", "lon"), key_flags(cmp).where("flag = 'Y'"), cmp.keys).select(*cmp.keys, *others, "flag")
 
 
 def hit_pairs(cmp: CrossComparison) -> DataFrame:
@@ -123,7 +111,7 @@ def hit_pairs(cmp: CrossComparison) -> DataFrame:
     ``site_record_no, anchor_record_no, distance_m``."""
     anchor_points = cmp.anchor_points
     pairs = position_pairs(weighted_positions(cmp.site_points).select("lat", "lon"), weighted_positions(anchor_points),
-                           cmp.max_m, cmp.min_m, cmp.broadcast_anchors)
+                           cmp.max_m, cmp.min_m)
     site = (
         cmp.site_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("lat", "lon", F.col("record_no").alias("site_record_no")).agg(F.count(F.lit(1)).alias("site_c"))
@@ -142,32 +130,18 @@ def hit_pairs(cmp: CrossComparison) -> DataFrame:
     ).drop("_r")
 
 
-def match_lists(cmp: CrossComparison) -> DataFrame:
-    """Per distinct site record with anchors in the band: ``<keys>,
-    record_no, matches, n_matches``, the anchors' record numbers sorted
-    byte by byte (repeated when two anchor records share one).
+def nearest_anchors(cmp: CrossComparison) -> DataFrame:
+    """Each site record with the closest anchor record in the band, or nulls:
+    ``record_no, facility_code, unit_id, module_id, anchor_record_no, distance_m``.
 
-    Site records at one position share their anchors, so each list is
-    built once per position and then given to the records there.
+    Of equally near ones the smallest record number is taken.  The search runs
+    on distinct positions, each standing for its smallest anchor record number.
     """
-    pairs = position_pairs(weighted_positions(cmp.site_points).select("lat", "lon"), cmp.anchor_positions,
-                           cmp.max_m, cmp.min_m, cmp.broadcast_anchors)
-    recs = (
-        cmp.anchor_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .groupBy(F.col("lat").alias("anchor_lat"), F.col("lon").alias("anchor_lon"), "record_no")
-        .agg(F.count(F.lit(1)).cast("int").alias("c"))
-    )
-    per_position = (
-        pairs.join(recs, ["anchor_lat", "anchor_lon"])
-        .groupBy("lat", "lon")
-        .agg(F.collect_list(F.struct("record_no", "c")).alias("_rc"))
-        .select(
-            "lat", "lon",
-            F.sort_array(F.flatten(F.transform("_rc", lambda x: F.array_repeat(x["record_no"], x["c"])))).alias("matches"),
-        )
-    )
-    return cmp.site_points.join(per_position, ["lat", "lon"]).select(
-        *cmp.keys, "record_no", "matches", F.size("matches").cast("long").alias("n_matches")
+    anchors = cmp.anchor_points.groupBy(F.col("lat").alias("anchor_lat"), F.col("lon").alias("anchor_lon")).agg(F.min("record_no").alias("anchor_record_no"))
+    pairs = radius_join(weighted_positions(cmp.site_points).select("lat", "lon"), anchors, max_m=cmp.max_m, min_m=cmp.min_m)
+    nearest = pairs.groupBy("lat", "lon").agg(F.min(F.struct("distance_m", "anchor_record_no")).alias("nearest"))
+    return cmp.site_points.join(nearest, ["lat", "lon"], "left").select(
+        "record_no", "facility_code", "unit_id", "module_id", "nearest.anchor_record_no", "nearest.distance_m"
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nearmark.functions.dms import dms_degrees, dms_degrees_of_trimmed, strip_spaces
 from nearmark.layout import LAT_DMS, LON_DMS, Layout
-from nearmark.operators.cleaning import first_rows
 from nearmark.sources.extracts import split_fields
 
 
@@ -52,8 +51,3 @@ def line_points(
     names = tuple(dict.fromkeys(keys + extra + (LAT_DMS, LON_DMS)))
     df = split_fields(lines, layout, names=names, keep=carry)
     return with_degrees(df, sign=sign).drop(*[c for c in (LAT_DMS, LON_DMS) if c not in keys + extra])
-
-
-def first_lines(lines: DataFrame, n: int, line_col: str = "line") -> DataFrame:
-    """The first ``n`` distinct lines in byte order of their text."""
-    return first_rows(lines, n, [line_col])

@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 from nearmark.layout import CURRENT, K6, Layout
 from nearmark.operators.cleaning import copy_counts
-from nearmark.operators.keys import attach_position_hits, best_row_per_key, flag_counts, key_position_counts
+from nearmark.operators.keys import (
+    attach_flags,
+    attach_position_hits,
+    best_row_per_key,
+    flag_counts,
+    key_position_counts,
+    near_key_flags,
+)
 from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import neighbour_weights, position_pairs, weighted_positions
-from nearmark.plans.points import first_lines, line_points
-
-# Number of lines the capped (parity) self job keeps as anchors.
-PARITY_ANCHOR_LIMIT = 10000
-
+from nearmark.plans.points import line_points
 
 @dataclass(frozen=True)
 class SelfComparison:
@@ -44,7 +47,6 @@ class SelfComparison:
     keys: tuple[str, ...]
     max_m: float
     min_m: float
-    broadcast_anchors: bool
 
 
 def compare_with_itself(
@@ -53,7 +55,6 @@ def compare_with_itself(
     keys: tuple[str, ...] = K6,
     max_m: float = 200.0,
     min_m: float = 0.0,
-    anchor_limit: int | None = None,
     keep_lines: bool = False,
 ) -> SelfComparison:
     """Set up the self comparison of an extract.
@@ -62,23 +63,22 @@ def compare_with_itself(
     into its key fields and located; that table is written once and every
     later step reads it.  ``keep_lines`` keeps the line text in it, for
     jobs that return lines.
-
-    With ``anchor_limit`` only that many distinct lines, the first in byte
-    order of their text, serve as anchors; every line is still a site.  The
-    capped anchor set has a fixed bound, so it is broadcast.
     """
     distinct = lines.select("line").distinct()
-    keep = keep_lines or anchor_limit is not None
-    points = materialize(line_points(distinct, layout, keys, carry=("line",) if keep else ()), "self_points")
-    if anchor_limit is None:
-        anchor_points = points
-    else:
-        anchor_points = first_lines(points, anchor_limit)
-    anchors = weighted_positions(anchor_points)
-    sites = weighted_positions(points).select("lat", "lon")
-    broadcast = anchor_limit is not None
-    hits = neighbour_weights(sites, anchors, max_m=max_m, min_m=min_m, broadcast_anchors=broadcast)
-    return SelfComparison(points, hits, anchors, tuple(keys), max_m, min_m, broadcast)
+    points = materialize(line_points(distinct, layout, keys, carry=("line",) if keep_lines else ()), "self_points")
+    anchors = weighted_positions(points)
+    hits = neighbour_weights(anchors.select("lat", "lon"), anchors, max_m=max_m, min_m=min_m)
+    return SelfComparison(points, hits, anchors, tuple(keys), max_m, min_m)
+
+
+def flags_by_key(lines: DataFrame, layout: Layout = CURRENT, keys: tuple[str, ...] = K6, max_m: float = 200.0, min_m: float = 0.0) -> DataFrame:
+    """``<keys>, flag`` of an extract compared with itself, from keys and positions alone.
+
+    Copies of a line have the same key and position, so whole lines needn't be shuffled to remove them.
+    """
+    points = line_points(lines.select("line"), layout, keys, extra=(), carry=()).select(*keys, "lat", "lon")
+    points = materialize(points.distinct(), "key_points")
+    return near_key_flags(points, points, keys, max_m, min_m)
 
 
 def key_counts(cmp: SelfComparison) -> DataFrame:
@@ -103,10 +103,8 @@ def key_flags(cmp: SelfComparison) -> DataFrame:
 
 def enrich_lines(cmp: SelfComparison) -> DataFrame:
     """Every distinct line with its key's flag: ``line, flag``."""
-    flags = key_flags(cmp)
-    return cmp.points.join(flags, list(cmp.keys), "left").select(
-        "line", F.coalesce(F.col("flag"), F.lit("N")).alias("flag")
-    )
+    flagged = key_flags(cmp).where("flag = 'Y'")
+    return attach_flags(cmp.points, flagged, cmp.keys).select("line", "flag")
 
 
 def flagged_lines(cmp: SelfComparison) -> DataFrame:
@@ -132,8 +130,7 @@ def hit_pairs(cmp: SelfComparison) -> DataFrame:
     record numbers at that position; a record number shared by several
     lines at one position repeats the pair, once per line.
     """
-    pairs = position_pairs(weighted_positions(cmp.points).select("lat", "lon"), cmp.anchor_positions,
-                           cmp.max_m, cmp.min_m, cmp.broadcast_anchors)
+    pairs = position_pairs(weighted_positions(cmp.points).select("lat", "lon"), cmp.anchor_positions, cmp.max_m, cmp.min_m)
     recs = (
         cmp.points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("lat", "lon", "record_no")
@@ -152,34 +149,6 @@ def hit_pairs(cmp: SelfComparison) -> DataFrame:
     ).drop("_r")
 
 
-def match_lists(cmp: SelfComparison) -> DataFrame:
-    """Per distinct line with neighbours: ``line, matches, n_matches``.
-
-    Lines at one position share their neighbours, so the sorted list of
-    neighbour record numbers is built once per position and then given to
-    each of its lines.
-    """
-    pairs = position_pairs(weighted_positions(cmp.points).select("lat", "lon"), cmp.anchor_positions,
-                           cmp.max_m, cmp.min_m, cmp.broadcast_anchors)
-    recs = (
-        cmp.points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .groupBy(F.col("lat").alias("anchor_lat"), F.col("lon").alias("anchor_lon"), "record_no")
-        .agg(F.count(F.lit(1)).cast("int").alias("c"))
-    )
-    per_position = (
-        pairs.join(recs, ["anchor_lat", "anchor_lon"])
-        .groupBy("lat", "lon")
-        .agg(F.collect_list(F.struct("record_no", "c")).alias("_rc"))
-        .select(
-            "lat", "lon",
-            F.sort_array(F.flatten(F.transform("_rc", lambda x: F.array_repeat(x["record_no"], x["c"])))).alias("matches"),
-        )
-    )
-    return cmp.points.join(per_position, ["lat", "lon"]).select(
-        "line", "matches", F.size("matches").cast("long").alias("n_matches")
-    )
-
-
 def summary(lines: DataFrame, layout: Layout = CURRENT, keys: tuple[str, ...] = K6,
             max_m: float = 200.0, min_m: float = 0.0) -> DataFrame:
     """One-row census: ``n_lines, n_distinct, n_keys, n_flagged_keys,

@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 from nearmark.layout import CURRENT, K6, K7, LEGACY, PROJECTED_CURRENT, PROJECTED_LEGACY
 from nearmark.operators.cleaning import distinct_records, fill_blanks
 from nearmark.operators.keys import count_keys
+from nearmark.operators.materialize import temporary_tables
 from nearmark.plans import cross_compare as cross
 from nearmark.plans import file_jobs
-from nearmark.plans import quality
+from nearmark.plans import quality, versions
 from nearmark.plans import self_compare as selfc
 from nearmark.plans import survey_compare as survey
 from nearmark.session import fresh_output_path
@@ -46,11 +47,10 @@ def _read_back_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 
 # ---------------------------------------------------------------- cross jobs
 
-def _cross(spark: SparkSession, folder: str, anchor_limit: int | None = None,
-           keep_records: bool = False) -> cross.CrossComparison:
+def _cross(spark: SparkSession, folder: str, keep_records: bool = False) -> cross.CrossComparison:
     sites = csv_fields(_lines(spark, folder, "unit_lines"), CURRENT)
     anchors = csv_fields(_lines(spark, folder, "anchor_lines"), CURRENT)
-    return cross.compare_across(sites, anchors, anchor_limit=anchor_limit, keep_records=keep_records)
+    return cross.compare_across(sites, anchors, keep_records=keep_records)
 
 
 def _write_and_read_csv(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -62,22 +62,17 @@ def _write_and_read_csv(spark: SparkSession, df: DataFrame, name: str) -> DataFr
 def cross_proximity_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct equipment record with its seven-field key's flag
     against the anchor extract, written as headerless CSV and read back."""
-    out = cross.enrich_records(_cross(spark, folder, keep_records=True))
-    return _write_and_read_csv(spark, out, "cross_proximity_enrich")
-
-
-def cross_proximity_enrich_capped(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`cross_proximity_enrich` with only the first 10,000 distinct
-    anchor records in field order taking part."""
-    out = cross.enrich_records(_cross(spark, folder, cross.PARITY_ANCHOR_LIMIT, keep_records=True))
-    return _write_and_read_csv(spark, out, "cross_proximity_enrich_capped")
+    with temporary_tables(spark):
+        out = cross.enrich_records(_cross(spark, folder, keep_records=True))
+        return _write_and_read_csv(spark, out, "cross_proximity_enrich")
 
 
 def cross_proximity_flags(spark: SparkSession, folder: str) -> DataFrame:
     """One flag per seven-field key of the equipment extract, written as
     headerless CSV and read back."""
-    out = cross.key_flags(_cross(spark, folder)).select(*K7, "flag")
-    return _write_and_read_csv(spark, out, "cross_proximity_flags")
+    with temporary_tables(spark):
+        sites, anchors = (csv_fields(_lines(spark, folder, name), CURRENT) for name in ("unit_lines", "anchor_lines"))
+        return _write_and_read_csv(spark, cross.flags_by_key(sites, anchors).select(*K7, "flag"), "cross_proximity_flags")
 
 
 def cross_neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,20 +85,6 @@ def cross_radius_hits(spark: SparkSession, folder: str) -> DataFrame:
     return cross.hit_pairs(_cross(spark, folder))
 
 
-def cross_site_match_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Per distinct equipment record with anchors in the band, the sorted
-    anchor record numbers."""
-    return cross.match_lists(_cross(spark, folder))
-
-
-def capped_anchor_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The 10,000 anchor records of the capped parity cross job,
-    projected to key and coordinate fields (coordinates trimmed)."""
-    anchors = cross.clean_records(csv_fields(_lines(spark, folder, "anchor_lines"), CURRENT))
-    capped = cross.capped_anchor_records(anchors, CURRENT, cross.PARITY_ANCHOR_LIMIT)
-    return cross.project_anchor_fields(capped)
-
-
 def pair_hit_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Site-anchor position pairs near enough to share a grid cell, with
     distance, a 1/0 band label and the record pairs each stands for."""
@@ -118,27 +99,19 @@ def same_latitude_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- self jobs
 
-def _self(spark: SparkSession, folder: str, anchor_limit: int | None = None,
-          keep_lines: bool = False) -> selfc.SelfComparison:
+def _self(spark: SparkSession, folder: str, keep_lines: bool = False) -> selfc.SelfComparison:
     return selfc.compare_with_itself(_lines(spark, folder, "unit_lines"), CURRENT, K6,
-                                     anchor_limit=anchor_limit, keep_lines=keep_lines)
+                                     keep_lines=keep_lines)
 
 
 def self_proximity_flags(spark: SparkSession, folder: str) -> DataFrame:
     """One flag per six-field key, the extract compared with itself."""
-    return selfc.key_flags(_self(spark, folder)).select(*K6, "flag")
-
-
-def self_proximity_flags_capped(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`self_proximity_flags` with only the first 10,000 distinct
-    lines in text order serving as anchors."""
-    return selfc.key_flags(_self(spark, folder, selfc.PARITY_ANCHOR_LIMIT)).select(*K6, "flag")
+    return selfc.flags_by_key(_lines(spark, folder, "unit_lines"), CURRENT, K6).select(*K6, "flag")
 
 
 def legacy_self_proximity_flags(spark: SparkSession, folder: str) -> DataFrame:
     """One flag per six-field key of the older 38-field extract."""
-    cmp = selfc.compare_with_itself(_lines(spark, folder, "legacy_unit_lines"), LEGACY, K6)
-    return selfc.key_flags(cmp).select(*K6, "flag")
+    return selfc.flags_by_key(_lines(spark, folder, "legacy_unit_lines"), LEGACY, K6).select(*K6, "flag")
 
 
 def legacy_best_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +132,7 @@ def proximity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def self_flag_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100 six-field keys in key order with their flags."""
-    flags = selfc.key_flags(_self(spark, folder)).select(*K6, "flag")
+    flags = selfc.flags_by_key(_lines(spark, folder, "unit_lines"), CURRENT, K6).select(*K6, "flag")
     return flags.orderBy(*[F.col(k).asc() for k in K6]).limit(100)
 
 
@@ -185,11 +158,6 @@ def self_radius_hits(spark: SparkSession, folder: str) -> DataFrame:
     return selfc.hit_pairs(_self(spark, folder))
 
 
-def site_match_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Per distinct line with neighbours, the sorted neighbour record numbers."""
-    return selfc.match_lists(_self(spark, folder, keep_lines=True))
-
-
 def hit_pairs_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Self hit pairs written as ``site|anchor|distance`` text lines (3
     decimals) to a new folder, read back from it."""
@@ -208,6 +176,25 @@ def distinct_key_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_keys(keys, list(K6))
 
 
+# ---------------------------------------------------------- single records
+def nearest_anchor_per_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct equipment record with the closest anchor record in the band, if any."""
+    return cross.nearest_anchors(_cross(spark, folder))
+
+
+def moved_unit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment records whose versions lie at different positions, with the distance moved."""
+    return versions.moved_records(csv_fields(_lines(spark, folder, "unit_lines"), CURRENT))
+
+
+def legacy_to_current_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy lines beside the current positions of their unit, to check the older coordinates."""
+    return versions.positions_then_and_now(
+        csv_fields(distinct_records(_lines(spark, folder, "legacy_unit_lines")), LEGACY),
+        csv_fields(distinct_records(_lines(spark, folder, "unit_lines")), CURRENT),
+    )
+
+
 # -------------------------------------------------------------- survey jobs
 
 def survey_point_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,3 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_output_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file system has a file or folder at ``path``."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with :func:`fresh_output_path`."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)

@@ -9,7 +9,7 @@ line into fields exist, and the jobs use both:
 * **CSV fields**: headerless delimited text with ``|`` as separator; a field
   that begins with a double quote runs to the next one and loses the quotes,
   an empty field is null, missing positions are null, positions past the
-  layout's last one are dropped, and blank lines give no record.
+  layout's last one are dropped, and empty lines give no record.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from nearmark.layout import Layout
 
 SEP = "|"
 
-# Options shared by the file reader and the line parser, so both cut a line
-# into the same fields: values are kept byte for byte.
+# Values are kept byte for byte; a backslash is an ordinary character.
 CSV_READ_OPTIONS = {
     "sep": SEP,
+    "escape": "",
     "header": "false",
     "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
@@ -110,20 +110,20 @@ def split_fields(
 def csv_fields(lines: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
     """Parse a table of lines into the layout's CSV fields.
 
-    Equivalent to reading the same lines from files with
-    :func:`read_delimited_files`: lines with nothing but control characters
-    and spaces give no record, as the file reader skips them.
+    Every non-empty line gives a record.  The parser makes none of a line
+    with only spaces, so that line is taken as its first field.
     """
     schema = string_schema(layout)
     ddl = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
     parsed = F.from_csv(F.col(line_col), ddl, {k: v for k, v in CSV_READ_OPTIONS.items() if k != "header"})
     return (
-        lines.where(F.col(line_col).rlike(r"[^\x00-\x20]"))
-        .select(parsed.alias("r"))
-        .select(*[F.col("r").getField(n).alias(n) for n in layout.fields])
+        lines.where(F.col(line_col) != "")
+        .select(parsed.alias("r"), F.when(~F.col(line_col).rlike(r"[^\x00-\x20]"), F.col(line_col)).alias("blank"))
+        .select(F.coalesce("blank", F.col("r").getField(layout.fields[0])).alias(layout.fields[0]),
+                *[F.col("r").getField(n).alias(n) for n in layout.fields[1:]])
     )
 
 
 def read_delimited_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read headerless ``|``-delimited files with a declared all-string schema."""
-    return spark.read.schema(string_schema(layout)).options(**CSV_READ_OPTIONS).csv(path)
+    """Read headerless ``|``-delimited files as the layout's CSV fields."""
+    return csv_fields(spark.read.text(path), layout, "value")

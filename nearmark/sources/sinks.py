@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Values are written byte for byte: no trimming of surrounding spaces.
 CSV_WRITE_OPTIONS = {
     "header": "false",
+    "lineSep": "\n",  # else a carriage return inside a value would end the row when read back
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -12,13 +12,12 @@ counts, so late points inside the allowed delay are still counted.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearmark.layout import CURRENT, K6, Layout
-from nearmark.operators.materialize import materialize
+from nearmark.operators.materialize import materialize, temporary_tables
 from nearmark.operators.radius import radius_join
 from nearmark.plans.points import line_points
 from nearmark.session import fresh_output_path
@@ -32,124 +31,80 @@ SURVEY_SCHEMA = T.StructType([
     T.StructField("accuracy_m", T.DoubleType()),
 ])
 
-# How late a survey point may arrive and still be matched and counted.
-DEFAULT_LATENESS = "90 days"
-
-
 def located_lines(lines: DataFrame, layout: Layout = CURRENT, keys: tuple[str, ...] = K6) -> DataFrame:
     """Static side: distinct lines with record number, key and position."""
     return materialize(line_points(lines.select("line").distinct(), layout, keys, carry=()), "stream_sites")
 
 
+def read_point_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Survey points arriving as parquet files in the folder, or folders, that ``path`` matches."""
+    return spark.readStream.schema(SURVEY_SCHEMA).parquet(path)
 
-def read_point_stream(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Survey points arriving as parquet files under ``path``."""
-    reader = spark.readStream.schema(SURVEY_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
-
-
-def point_hits(sites: DataFrame, points: DataFrame, max_m: float = 200.0, min_m: float = 0.0,
-               lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming (line, point) hits: ``record_no, <keys>, point_id,
-    observed_at, distance_m``.
-
-    A point delivered twice within the allowed lateness is matched once.
-    """
-    stream = (
-        points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .withWatermark("observed_at", lateness)
-        .dropDuplicatesWithinWatermark(["point_id"])
-        .select("point_id", "observed_at", F.col("lat").alias("anchor_lat"), F.col("lon").alias("anchor_lon"))
-    )
-    hits = radius_join(sites, stream, max_m=max_m, min_m=min_m)
-    return hits.drop("lat", "lon", "anchor_lat", "anchor_lon")
 
+def point_hits(sites: DataFrame, points: DataFrame, max_m: float = 200.0, min_m: float = 0.0) -> DataFrame:
+    """Streaming hits of points on positions that hold lines: ``point_id, observed_at, lat, lon, distance_m``.
 
-def daily_key_hits(hits: DataFrame, keys: tuple[str, ...] = K6) -> DataFrame:
-    """Hits per key and UTC day of observation: ``window, <keys>, n_hits``.
-
-    ``hits`` comes from :func:`point_hits`, whose watermark on
-    ``observed_at`` decides how long a day stays open for late points.
+    The stream keeps no state, so no point comes too late.
     """
-    return hits.groupBy(F.window("observed_at", "1 day"), *keys).agg(F.count(F.lit(1)).cast("long").alias("n_hits"))
+    positions = sites.where("lat is not null and lon is not null").select("lat", "lon").distinct()
+    arriving = points.select("point_id", "observed_at", F.col("lat").alias("anchor_lat"), F.col("lon").alias("anchor_lon"))
+    return radius_join(positions, arriving, max_m=max_m, min_m=min_m).select("point_id", "observed_at", "lat", "lon", "distance_m")
 
 
 def run_point_hits(spark: SparkSession, lines: DataFrame, points_path: str, output_path: str,
-                   checkpoint_path: str, glob: str | None = None, max_m: float = 200.0) -> None:
+                   checkpoint_path: str, max_m: float = 200.0) -> None:
     """Match every point available now, append the hits as parquet, then stop.
 
     The checkpoint folder records which files were read, so a later run
     picks up only new arrivals.
     """
-    hits = point_hits(located_lines(lines), read_point_stream(spark, points_path, glob), max_m=max_m)
-    query = (
-        hits.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def run_daily_key_hits(spark: SparkSession, lines: DataFrame, points_path: str, output_path: str,
-                       checkpoint_path: str, glob: str | None = None, max_m: float = 200.0,
-                       keys: tuple[str, ...] = K6) -> None:
-    """Keep daily hit counts per key up to date from every point available now.
-
-    Counts are emitted in update mode: each micro-batch appends the counts
-    it changed, tagged with its batch number, so the newest row of a
-    (day, key) is its current count (see :func:`current_daily_key_hits`).
-    Late points inside the watermark update their day again.
+    with temporary_tables(spark):
+        hits = point_hits(located_lines(lines), read_point_stream(spark, points_path), max_m=max_m)
+        query = (
+            hits.writeStream.format("parquet")
+            .option("path", output_path)
+            .option("checkpointLocation", checkpoint_path)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+
+def collected_hits(spark: SparkSession, output_path: str) -> DataFrame:
+    """All hits that runs have appended so far; a point that was sent again counts once."""
+    schema = "point_id long, observed_at timestamp, lat double, lon double, distance_m double"
+    return spark.read.schema(schema).parquet(output_path).dropDuplicates(["point_id", "lat", "lon"])
+
+
+def line_hits(sites: DataFrame, hits: DataFrame) -> DataFrame:
+    """The hits of each located line: ``record_no, point_id, observed_at, distance_m``."""
+    return sites.join(hits, ["lat", "lon"]).select("record_no", "point_id", "observed_at", "distance_m")
+
+
+def daily_key_hits(sites: DataFrame, hits: DataFrame, keys: tuple[str, ...] = K6) -> DataFrame:
+    """Hits per key and UTC day of observation: ``window_start, <keys>, n_hits``.
+
+    Hits are counted per position and day, lines per key and position, and only then joined.
     """
-    hits = point_hits(located_lines(lines, keys=keys), read_point_stream(spark, points_path, glob), max_m=max_m)
-    counts = daily_key_hits(hits, keys)
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.col("window.start").alias("window_start"), *keys, "n_hits", F.lit(batch_id).cast("long").alias("batch_id")
-        ).write.mode("append").parquet(output_path)
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(append_batch)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def current_daily_key_hits(spark: SparkSession, output_path: str, keys: tuple[str, ...] = K6) -> DataFrame:
-    """The current count of each (day, key): its row from the newest batch."""
-    schema = T.StructType(
-        [T.StructField("window_start", T.TimestampType())]
-        + [T.StructField(k, T.StringType()) for k in keys]
-        + [T.StructField("n_hits", T.LongType()), T.StructField("batch_id", T.LongType())]
-    )
-    try:
-        log = spark.read.schema(schema).parquet(output_path)
-    except AnalysisException:
-        log = spark.createDataFrame([], schema)
-    return log.groupBy("window_start", *keys).agg(F.max_by("n_hits", "batch_id").alias("n_hits"))
+    per_day = hits.groupBy("lat", "lon", F.window("observed_at", "1 day")["start"].alias("window_start")).agg(F.count("*").alias("n"))
+    lines = sites.groupBy(*keys, "lat", "lon").agg(F.count("*").alias("lines"))
+    return lines.join(per_day, ["lat", "lon"]).groupBy("window_start", *keys).agg(F.sum(F.col("n") * F.col("lines")).cast("long").alias("n_hits"))
+
+
+def _matched(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Located lines and stream hits of a table folder; survey_points may be one file or a folder of part files."""
+    folder, out = folder.rstrip("/"), fresh_output_path(spark, name)
+    lines = spark.read.parquet(f"{folder}/unit_lines.parquet").select("line")
+    run_point_hits(spark, lines, f"{folder}/survey_points.parquet*", out, out + "-checkpoint")
+    return located_lines(lines), collected_hits(spark, out)
 
 
 def survey_daily_key_hits(spark: SparkSession, folder: str) -> DataFrame:
-    """Survey-point hits per six-field key and UTC observation day, counted
-    by the streaming matcher: ``window_start, <keys>, n_hits``."""
-    lines = spark.read.parquet(f"{folder.rstrip('/')}/unit_lines.parquet").select("line")
-    out = fresh_output_path(spark, "survey_daily_key_hits")
-    run_daily_key_hits(spark, lines, folder, out, out + "-checkpoint", glob="survey_points.parquet")
-    return current_daily_key_hits(spark, out).select("window_start", *K6, "n_hits")
+    """Survey-point hits per six-field key and UTC observation day, from the hits that the stream appends."""
+    return daily_key_hits(*_matched(spark, folder, "survey_daily_key_hits"))
 
 
 def survey_point_stream_hits(spark: SparkSession, folder: str) -> DataFrame:
-    """The survey points of a table folder matched as a stream; returns the
-    appended hits ``record_no, point_id, observed_at, distance_m``."""
-    lines = spark.read.parquet(f"{folder.rstrip('/')}/unit_lines.parquet").select("line")
-    out = fresh_output_path(spark, "survey_point_stream_hits")
-    run_point_hits(spark, lines, folder, out, out + "-checkpoint", glob="survey_points.parquet")
-    return spark.read.parquet(out).select("record_no", "point_id", "observed_at", "distance_m")
+    """The survey points of a table folder matched as a stream: ``record_no, point_id, observed_at, distance_m``."""
+    return line_hits(*_matched(spark, folder, "survey_point_stream_hits"))

@@ -3,10 +3,13 @@
 The extract lines are made up for the test.
 """
 
+from pathlib import Path
+
 import pytest
 
 from helpers import make_line
 from nearmark.cli import main
+from nearmark.session import shared_folder
 from nearmark.layout import CURRENT, K7
 from nearmark.plans import file_jobs
 
@@ -34,7 +37,7 @@ def test_cross_enrich_file_to_file(spark, scratch):
     order = list(K7) + [f for f in CURRENT.fields if f not in K7]
     notes = {r[7]: r[order.index("note")] for r in rows}
     assert notes["R1"] == "x | y"
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         file_jobs.run_cross_proximity_enrich(spark, sites, anchors, out)
 
 
@@ -51,7 +54,7 @@ def test_cli_hit_pairs_text(spark, scratch):
     out = str(scratch / "pairs")
     main(["self-hit-pairs", extract, out])
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["R1|R2|92.689", "R2|R1|92.689"]
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         main(["self-hit-pairs", extract, out])
 
 
@@ -90,8 +93,19 @@ def test_cli_survey_stream_runs_incrementally(spark, scratch):
     when = dt.datetime(2026, 3, 1)
     spark.createDataFrame([(1, 37.0009, 127.0, when, "GPS-A", 1.0)], schema).write.mode("append").parquet(str(points))
     main(["survey-stream", extract, str(points), out, ckpt])
-    assert [(r.record_no, r.point_id) for r in spark.read.parquet(out).collect()] == [("R1", 1)]
+    assert [r.point_id for r in spark.read.parquet(out).collect()] == [1]
     spark.createDataFrame([(2, 50.0009, 10.0, when, "GPS-B", 1.0), (3, 37.0, 127.0009, when, "GPS-B", 1.0)],
                           schema).write.mode("append").parquet(str(points))
     main(["survey-stream", extract, str(points), out, ckpt])
-    assert sorted((r.record_no, r.point_id) for r in spark.read.parquet(out).collect()) == [("R1", 1), ("R1", 3)]
+    assert sorted(r.point_id for r in spark.read.parquet(out).collect()) == [1, 3]
+    main(["survey-daily", extract, out, str(scratch / "daily")])
+    assert [(r.unit_id, r.n_hits) for r in spark.read.parquet(str(scratch / "daily")).collect()] == [("U1", 2)]
+
+
+def test_a_finished_job_leaves_no_intermediate_table(spark, scratch):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir()) if shared.exists() else set()
+    extract = write_extract(scratch / "units", [unit(1, "37:0.0/0", "U1"), unit(2, "37:0.3/0", "U2")])
+    main(["cross-enrich", extract, extract, str(scratch / "out")])
+    assert {r[-1] for r in spark.read.csv(str(scratch / "out")).collect()} == {"Y"}
+    assert set(shared.iterdir()) == before

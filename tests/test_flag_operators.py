@@ -1,22 +1,14 @@
-"""The labelling and flagging operators on a generic pair table."""
+"""Labels, counts and flags on a small pair table with a score of its own."""
 
 from pyspark.sql import functions as F
 
-from nearmark.operators.keys import attach_flags, flag_counts
-from nearmark.operators.radius import filter_hits, label_pairs
+from nearmark.operators import attach_flags, flag_counts
 
 
-def test_integer_pairs_flag_by_key(spark):
-    left_rows, right_rows = [(1, 2), (3, 4), (5, 6), (1, 2)], [(1, 3), (2, 5), (3, 3)]
-    left = spark.createDataFrame(left_rows, "x int, y int")
-    # The pair's "distance" here is the sum of its four numbers; a hit is a sum above 13.
-    pairs = spark.createDataFrame([a + b for a in sorted(set(left_rows)) for b in right_rows],
-                                  "x int, y int, x2 int, y2 int")
-    pairs = pairs.withColumn("score", F.col("x") + F.col("y") + F.col("x2") + F.col("y2"))
-    labelled = label_pairs(pairs, min_m=13, max_m=float("inf"), distance_col="score")
-    assert labelled.count() == 9 and filter_hits(labelled).count() == 4
-    counts = labelled.groupBy("x", "y").agg(F.sum("hit").alias("n_hits"))
-    flags = {(r.x, r.y): r.flag for r in flag_counts(counts).collect()}
-    assert flags == {(1, 2): "N", (3, 4): "Y", (5, 6): "Y"}
-    on_rows = attach_flags(left, flag_counts(counts), ["x", "y"]).collect()
-    assert sorted((r.x, r.y, r.flag) for r in on_rows) == [(1, 2, "N"), (1, 2, "N"), (3, 4, "Y"), (5, 6, "Y")]
+def test_counts_become_flags_on_every_record_of_the_key(spark):
+    readings = spark.createDataFrame([("north", 7), ("north", 41), ("south", 12), ("east", 30)], "room string, noise int")
+    loud = readings.groupBy("room").agg(F.count(F.when(F.col("noise") >= 30, 1)).alias("n_hits"))
+    flags = {r.room: r.flag for r in flag_counts(loud).collect()}
+    assert flags == {"north": "Y", "south": "N", "east": "Y"}
+    records = spark.createDataFrame([("north", 1), ("north", 2), ("west", 3)], "room string, id int")
+    assert {r.id: r.flag for r in attach_flags(records, flag_counts(loud), ["room"]).collect()} == {1: "Y", 2: "Y", 3: "N"}

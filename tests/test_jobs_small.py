@@ -72,17 +72,6 @@ def test_cross_without_anchors_is_all_n(spark, site_lines):
     assert {r.flag for r in out.collect()} == {"N"} and out.count() == 10
 
 
-def test_cross_cap_never_turns_y_into_n(spark, site_lines, anchor_lines):
-    sites, anchors = csv_fields(site_lines, CURRENT), csv_fields(anchor_lines, CURRENT)
-    flags = {}
-    for cap in (1, 2, 4, None):
-        out = cross.key_flags(cross.compare_across(sites, anchors, anchor_limit=cap))
-        flags[cap] = {tuple(r[k] for k in K7): r.flag for r in out.collect()}
-    for small, big in ((1, 2), (2, 4), (4, None)):
-        for key, f in flags[small].items():
-            assert not (f == "Y" and flags[big][key] == "N")
-
-
 def test_self_flags_and_counts(spark, site_lines):
     cmp = selfc.compare_with_itself(site_lines, keep_lines=True)
     flags = {r.unit_id: r.flag for r in selfc.key_flags(cmp).collect()}
@@ -101,9 +90,6 @@ def test_self_hit_pairs_and_lists(spark, site_lines):
     pairs = sorted((r.site_record_no, r.anchor_record_no) for r in selfc.hit_pairs(cmp).collect())
     assert pairs == [("000000006", "000000010"), ("000000008", "000000009"), ("000000009", "000000008"),
                      ("000000010", "000000006")]
-    lists = {r.line.split("|")[0]: r.matches for r in selfc.match_lists(cmp).collect()}
-    assert lists == {"000000006": ["000000010"], "000000010": ["000000006"],
-                     "000000008": ["000000009"], "000000009": ["000000008"]}
 
 
 def test_self_odd_lines(spark):
@@ -149,15 +135,3 @@ def test_survey_points(spark, site_lines):
     assert out["U1"] == (1, "Y") and out["U5"] == (1, "Y") and out["U2"] == (0, "N")
     hits = sorted((r.record_no, r.point_id) for r in survey.survey_hit_pairs(site_lines, pts).collect())
     assert hits == [("000000001", 2), ("000000007", 2)]
-
-
-def test_ordered_limit_with_cut_off_equals_plain_limit(spark):
-    from nearmark.operators.cleaning import first_rows
-
-    rows = [(f"k{(i * 7919) % 1000:04d}", f"v{i % 13}") for i in range(3000)]
-    df = spark.createDataFrame(rows, "a string, b string").repartition(16)
-    plain = [tuple(r) for r in df.orderBy("a", "b").limit(250).collect()]
-    cut = [tuple(r) for r in first_rows(df, 250, ["a", "b"], merge_limit=100).collect()]
-    assert sorted(cut) == sorted(plain)
-    small = [tuple(r) for r in first_rows(df, 5000, ["a", "b"], merge_limit=100).collect()]
-    assert len(small) == 3000

@@ -9,11 +9,10 @@ BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Arr
 JOBS = [
     "cross_neighbor_counts",
     "self_proximity_flags",
-    "self_proximity_flags_capped",
     "survey_point_flags",
     "self_radius_hits",
     "cross_radius_hits",
-    "site_match_lists",
+    "nearest_anchor_per_record",
     "same_latitude_matches",
     "pair_hit_labels",
 ]
@@ -31,11 +30,6 @@ def test_no_pairwise_product(spark, data_dir, name):
         assert node not in text, f"{name}: {node}"
 
 
-def test_capped_self_job_broadcasts_the_bounded_anchors(spark, data_dir):
-    df = table_jobs.self_proximity_flags_capped(spark, str(data_dir / "sf0.001"))
-    assert "BroadcastExchange" in plan_text(df)
-
-
 def test_scan_prunes_survey_columns(spark, data_dir):
     df = table_jobs.survey_point_hits(spark, str(data_dir / "sf0.001"))
     df.collect()

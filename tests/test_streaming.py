@@ -1,4 +1,4 @@
-"""Survey points as a stream: duplicates, late points and windowed counts.
+"""Survey points as a stream: points sent again, late points and daily counts.
 
 Points and lines are made up for the test.
 """
@@ -6,63 +6,44 @@ Points and lines are made up for the test.
 import datetime as dt
 import math
 
-from helpers import make_line
-from nearmark.streaming.survey_stream import SURVEY_SCHEMA, daily_key_hits, located_lines, point_hits, read_point_stream
+from helpers import make_line, rows_of
+from nearmark.plans import table_jobs
+from nearmark.streaming import survey_stream as stream
 
 NORTH_100M = 100.0 / (6372800.0 * math.pi / 180.0)
+DAY = dt.datetime(2026, 5, 1, 12, 0)
 
 
 def unit(i, unit_id):
-    return make_line(record_no=f"R{i}", facility_code="F1", unit_id=unit_id, lat_dms="37:0.0/0", lon_dms="127:0.0/0",
-                     module_id="M1")
+    return make_line(record_no=f"R{i}", facility_code="F1", unit_id=unit_id, lat_dms="37:0.0/0", lon_dms="127:0.0/0", module_id="M1")
 
 
-def write_points(spark, folder, rows):
-    spark.createDataFrame(rows, SURVEY_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+def near(point_id, days=0):
+    return (point_id, 37.0 + NORTH_100M, 127.0, DAY + dt.timedelta(days=days), "GPS-A", 3.0)
 
 
-def run_to_memory(df, name, mode):
-    q = df.writeStream.format("memory").queryName(name).outputMode(mode).trigger(availableNow=True).start()
-    q.awaitTermination()
+def write_points(spark, folder, rows):
+    spark.createDataFrame(rows, stream.SURVEY_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
 
 
-def test_stream_hits_with_duplicates_and_late_points(spark, scratch):
+def test_points_sent_again_count_once_and_late_ones_are_never_lost(spark, scratch):
     lines = spark.createDataFrame([(unit(1, "U1"),), (unit(2, "U2"),), (unit(2, "U2"),)], "line string")
-    sites = located_lines(lines)
-    folder = scratch / "points"
-    day = dt.datetime(2026, 5, 1, 12, 0)
-    write_points(spark, folder, [
-        (1, 37.0 + NORTH_100M, 127.0, day, "GPS-A", 3.0),
-        (2, 37.0, 127.0, day, "GPS-A", 3.0),                      # on the units' point: no hit
-        (3, None, 127.0, day, "GPS-B", None),                     # no latitude
-        (4, 37.0 + NORTH_100M, 127.0, day - dt.timedelta(days=30), "GPS-C", 1.0),  # late
-    ])
-    write_points(spark, folder, [(1, 37.0 + NORTH_100M, 127.0, day, "GPS-A", 3.0)])  # re-sent point
-    hits = point_hits(sites, read_point_stream(spark, str(folder)))
-    run_to_memory(hits, "stream_hits", "append")
-    got = sorted((r.record_no, r.point_id) for r in spark.sql("SELECT * FROM stream_hits").collect())
-    assert got == [("R1", 1), ("R1", 4), ("R2", 1), ("R2", 4)]
-
-    counts = daily_key_hits(point_hits(sites, read_point_stream(spark, str(folder))))
-    run_to_memory(counts, "daily_hits", "update")
-    rows = spark.sql("SELECT * FROM daily_hits").collect()
-    per_day = sorted((r.window.start.date().isoformat(), r.unit_id, r.n_hits) for r in rows)
-    assert per_day == [("2026-04-01", "U1", 1), ("2026-04-01", "U2", 1), ("2026-05-01", "U1", 1), ("2026-05-01", "U2", 1)]
-
-
-def test_daily_counts_take_late_files_in_a_later_run(spark, scratch):
-    from nearmark.streaming.survey_stream import current_daily_key_hits, run_daily_key_hits
-
-    lines = spark.createDataFrame([(unit(1, "U1"),)], "line string")
-    folder, out, ckpt = scratch / "points", str(scratch / "daily"), str(scratch / "daily-ckpt")
-    day = dt.datetime(2026, 6, 10, 8, 0)
-    write_points(spark, folder, [(1, 37.0 + NORTH_100M, 127.0, day, "GPS-A", 2.0)])
-    run_daily_key_hits(spark, lines, str(folder), out, ckpt)
-    first = {(r.window_start.date().isoformat(), r.unit_id): r.n_hits for r in current_daily_key_hits(spark, out).collect()}
-    assert first == {("2026-06-10", "U1"): 1}
-    # A later file brings another point of the same day and one observed 20 days earlier.
-    write_points(spark, folder, [(2, 37.0 + NORTH_100M, 127.0, day, "GPS-B", 2.0),
-                                 (3, 37.0 + NORTH_100M, 127.0, day - dt.timedelta(days=20), "GPS-C", 2.0)])
-    run_daily_key_hits(spark, lines, str(folder), out, ckpt)
-    second = {(r.window_start.date().isoformat(), r.unit_id): r.n_hits for r in current_daily_key_hits(spark, out).collect()}
-    assert second == {("2026-06-10", "U1"): 2, ("2026-05-21", "U1"): 1}
+    folder, out, checkpoint = scratch / "points", str(scratch / "hits"), str(scratch / "checkpoint")
+    write_points(spark, folder, [near(1), (2, 37.0, 127.0, DAY, None, None), (3, None, 127.0, DAY, "GPS-B", None)])
+    stream.run_point_hits(spark, lines, str(folder), out, checkpoint)
+    write_points(spark, folder, [near(1), near(4, days=-120)])
+    stream.run_point_hits(spark, lines, str(folder), out, checkpoint)
+
+    sites, hits = stream.located_lines(lines), stream.collected_hits(spark, out)
+    assert sorted((r.record_no, r.point_id) for r in stream.line_hits(sites, hits).collect()) == [("R1", 1), ("R1", 4), ("R2", 1), ("R2", 4)]
+    days = sorted((r.window_start.date().isoformat(), r.unit_id, r.n_hits) for r in stream.daily_key_hits(sites, hits).collect())
+    assert days == [("2026-01-01", "U1", 1), ("2026-01-01", "U2", 1), ("2026-05-01", "U1", 1), ("2026-05-01", "U2", 1)]
+
+
+def test_a_table_in_part_files_gives_the_hits_of_the_batch_job(spark, scratch):
+    spark.createDataFrame([(unit(1, "U1"),)], "line string").write.parquet(str(scratch / "unit_lines.parquet"))
+    write_points(spark, scratch / "survey_points.parquet", [near(1), near(2)])
+    write_points(spark, scratch / "survey_points.parquet", [near(3)])
+    columns = ["record_no", "point_id", "distance_m"]
+    got = rows_of(stream.survey_point_stream_hits(spark, str(scratch)).select(columns))
+    assert len(got) == 3 and got == rows_of(table_jobs.survey_point_hits(spark, str(scratch)).select(columns))
