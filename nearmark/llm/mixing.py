@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearmark.operators.materialize import materialize
+from nearmark.operators.materialize import materialize, temporary_tables
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 2_000
@@ -140,33 +140,35 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
     A null source is a source of its own.  The outcome depends on the rows
     alone, not on how they are partitioned.
     """
-    sized = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size")), "sizes")
-    sources = materialize(
-        targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")), weights, most)
-        .withColumn("source_no", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
-        .withColumn("ratio", F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)),
-        "sources",
-    )
-    shape = sources.agg(F.count("*").alias("n"), F.max("n_docs").alias("largest")).first()
-    sent = F.broadcast(sources) if shape["n"] <= BROADCAST_SOURCES else sources
-    ratio = F.col("ratio")
-    ticket = F.xxhash64("key", "size", "source_no")
-    rows = sized.join(sent.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
-        "key", "source_no", "size", ticket.alias("ticket"),
-        F.pmod(F.xxhash64("key", "size", F.lit("block")), F.ceil(F.col("n_docs") / BLOCK_ROWS)).alias("block"),
-        (ratio - F.floor(ratio)).alias("share"), F.lit(None).cast("int").alias("extra"),
-    )
-    schema = ROW.format(key=rows.schema["key"].dataType.simpleString())
-    blocks, settled = -(-(shape["largest"] or 1) // BLOCK_ROWS), []
-    while True:
-        ordered = rows.repartition("source_no", "block").sortWithinPartitions("source_no", "block", "ticket", "size")
-        level = materialize(ordered.mapInArrow(_flight(last=blocks == 1), schema), "flight")
-        settled.append(level.where("extra is not null"))
-        if blocks == 1:
-            break
-        rows = level.where("extra is null").withColumn("block", F.floor(F.col("block") / MERGED_BLOCKS))
-        blocks = -(-blocks // MERGED_BLOCKS)
-    copies = (F.floor("ratio") + F.col("extra")).cast("long")
-    return reduce(DataFrame.unionAll, settled).join(sent, "source_no").select(
-        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
-    )
+    with temporary_tables(docs.sparkSession):
+        sized = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size")), "sizes")
+        sources = materialize(
+            targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")), weights, most)
+            .withColumn("source_no", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
+            .withColumn("ratio", F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)),
+            "sources",
+        )
+        shape = sources.agg(F.count("*").alias("n"), F.max("n_docs").alias("largest")).first()
+        sent = F.broadcast(sources) if shape["n"] <= BROADCAST_SOURCES else sources
+        ratio = F.col("ratio")
+        ticket = F.xxhash64("key", "size", "source_no")
+        rows = sized.join(sent.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
+            "key", "source_no", "size", ticket.alias("ticket"),
+            F.pmod(F.xxhash64("key", "size", F.lit("block")), F.ceil(F.col("n_docs") / BLOCK_ROWS)).alias("block"),
+            (ratio - F.floor(ratio)).alias("share"), F.lit(None).cast("int").alias("extra"),
+        )
+        schema = ROW.format(key=rows.schema["key"].dataType.simpleString())
+        blocks, settled = -(-(shape["largest"] or 1) // BLOCK_ROWS), []
+        while True:
+            ordered = rows.repartition("source_no", "block").sortWithinPartitions("source_no", "block", "ticket", "size")
+            level = materialize(ordered.mapInArrow(_flight(last=blocks == 1), schema), "flight")
+            settled.append(level.where("extra is not null"))
+            if blocks == 1:
+                break
+            rows = level.where("extra is null").withColumn("block", F.floor(F.col("block") / MERGED_BLOCKS))
+            blocks = -(-blocks // MERGED_BLOCKS)
+        copies = (F.floor("ratio") + F.col("extra")).cast("long")
+        result = reduce(DataFrame.unionAll, settled).join(sent, "source_no").select(
+            F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        )
+        return materialize(result, "mix", keep=True)

@@ -23,12 +23,17 @@ from pyspark.sql import functions as F
 
 from nearmark.llm.arrays import WordHasher, table_sum, text_chunks, window_hashes
 from nearmark.llm.components import components
-from nearmark.operators.materialize import materialize
+from nearmark.operators.materialize import materialize, temporary_tables
 
 COUNTERS = 1 << 20  # n-grams are ranked by the counters they hash to
 SEGMENTS = 32
-#: Ids that are sent to every task to pick their texts; more are joined by shuffling.
-BROADCAST_IDS = 1_000_000
+#: Rows of one number each that are sent to every task to pick matching rows; more are joined by shuffling.
+BROADCAST_ROWS = 1_000_000
+
+
+def _sent(numbers: DataFrame, name: str) -> DataFrame:
+    numbers = materialize(numbers, name)
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -117,8 +122,7 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, ranks: np.
     total = F.col("n_a") + F.col("n_b")
     hopeful = pairs.distinct().join(counts("a"), "a").join(counts("b"), "b").where((100 + percent) * most >= percent * total)
     hopeful = materialize(hopeful.select("a", "b", "n_a", "n_b"), "pairs")
-    wanted = materialize(hopeful.select(F.col("a").alias("id")).union(hopeful.select("b")).distinct(), "wanted")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    wanted = _sent(hopeful.select(F.col("a").alias("id")).union(hopeful.select("b")).distinct(), "wanted")
     sets = materialize(_sets(texts.join(wanted, "id", "left_semi"), ranks, size), "sets")
     whole = hopeful.join(grams("a"), "a").join(grams("b"), "b")
     return materialize(whole.where((100 + percent) * F.size(F.array_intersect("grams_a", "grams_b")) >= percent * total).select("a", "b"), "links")
@@ -133,34 +137,36 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     that links lead to.  A document without words is linked with nothing, and
     a row without a key has no component unless it copies one that has.
     """
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    ranks = frequency_ranks(texts, size)
-    profiles = materialize(_profiles(texts, ranks, size, percent), "profiles")
-    same_set = ["n", "one", "other"]
-    members = materialize(
-        profiles.where("n > 0 and id is not null").groupBy(*same_set).agg(F.min("id").alias("id"), F.any_value("prefix").alias("prefix"), F.any_value("segments").alias("segments")),
-        "members",
-    )
-    postings = members.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
-    lists = postings.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1").select("gram")
-    postings = materialize(postings.join(lists, "gram"), "postings")
-
-    first = postings.groupBy("gram").agg(F.min(F.struct("at", "id", "n")).alias("first")).select("gram", F.col("first.id").alias("b"), F.col("first.n").alias("m"), F.col("first.at").alias("to"))
-    nearest = postings.join(first, "gram").where((F.col("id") != F.col("b")) & _may_link(percent)).select(F.col("id").alias("a"), "b")
-    groups = components(_verified(nearest, members, texts, ranks, size, percent))
-
-    placed = postings.select("gram", "id", "n", "at").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = materialize(placed, "placed")
-    shares = placed.groupBy("gram", "component").agg(F.count("*").alias("size"))
-    mixed = shares.groupBy("gram").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("largest")).where("parts > 1").drop("parts")
-    apart = placed.join(mixed, "gram")
-    others = apart.where("component <> largest")
-    everyone = apart.select("gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"), F.col("component").alias("group"))
-    differ = (F.col("component") != F.col("group")) & ((F.col("group") == F.col("largest")) | (F.col("id") < F.col("b")))
-    more = _verified(others.join(everyone, "gram").where(differ & _may_link(percent)).select(F.col("id").alias("a"), "b"), members, texts, ranks, size, percent)
-    groups = components(groups.toDF("a", "b").union(more))
-
-    named = members.select(*same_set, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
-    return profiles.select("id", *same_set).join(named, same_set, "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
-    )
+    with temporary_tables(docs.sparkSession):
+        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+        ranks = frequency_ranks(texts, size)
+        profiles = materialize(_profiles(texts, ranks, size, percent), "profiles")
+        same_set = ["n", "one", "other"]
+        members = materialize(
+            profiles.where("n > 0 and id is not null").groupBy(*same_set).agg(F.min("id").alias("id"), F.any_value("prefix").alias("prefix"), F.any_value("segments").alias("segments")),
+            "members",
+        )
+        postings = members.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
+        lists = _sent(postings.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1").select("gram"), "lists")
+        postings = materialize(postings.join(lists, "gram"), "postings")
+
+        first = postings.groupBy("gram").agg(F.min(F.struct("at", "id", "n")).alias("first")).select("gram", F.col("first.id").alias("b"), F.col("first.n").alias("m"), F.col("first.at").alias("to"))
+        nearest = postings.join(first, "gram").where((F.col("id") != F.col("b")) & _may_link(percent)).select(F.col("id").alias("a"), "b")
+        groups = components(_verified(nearest, members, texts, ranks, size, percent))
+
+        placed = postings.select("gram", "id", "n", "at").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        placed = materialize(placed, "placed")
+        shares = placed.groupBy("gram", "component").agg(F.count("*").alias("size"))
+        mixed = shares.groupBy("gram").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component"))["component"].alias("largest")).where("parts > 1").drop("parts")
+        apart = placed.join(mixed, "gram")
+        others = apart.where("component <> largest")
+        everyone = apart.select("gram", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("to"), F.col("component").alias("group"))
+        differ = (F.col("component") != F.col("group")) & ((F.col("group") == F.col("largest")) | (F.col("id") < F.col("b")))
+        more = _verified(others.join(everyone, "gram").where(differ & _may_link(percent)).select(F.col("id").alias("a"), "b"), members, texts, ranks, size, percent)
+        groups = components(groups.toDF("a", "b").union(more))
+
+        named = members.select(*same_set, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
+        result = profiles.select("id", *same_set).join(named, same_set, "left").select(
+            F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        )
+        return materialize(result, "groups", keep=True)

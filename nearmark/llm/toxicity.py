@@ -65,6 +65,7 @@ class ToxicityModel:
     both_pairs: np.ndarray
     both_firsts: np.ndarray
     shared: np.ndarray
+    width: float = 1.0
     slope: float = 1.0
     bias: float = 0.0
 
@@ -163,6 +164,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "t
     rated = _rated(examples.where(part == 0).select(F.struct("toxic").alias("kept"), "text"), model).toArrow()
     x, y = rated["ratio"].to_numpy(), rated["toxic"].to_numpy()
     if 0 < y.sum() < len(y):
+        model.width = max(5 * float(np.quantile(np.abs(x[y == 0]), 0.9)), 1e-4)
+        x = np.tanh(x / model.width)  # far from ordinary texts it no longer matters how far
         weight = np.where(y == 1, shares[1] / y.sum(), shares[0] / (1 - y).sum())
         model.slope, model.bias = _scale(x, y, weight / weight.sum())
     else:
@@ -198,5 +201,5 @@ def _rated(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str | Column], text: str = "text") -> DataFrame:
     """``keep`` columns of every document with score, 0 to 1, higher for likelier toxic."""
     rated = _rated(docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text")), model)
-    odds = F.exp(-(F.col("ratio") * model.slope + model.bias))
+    odds = F.exp(-(F.tanh(F.col("ratio") / model.width) * model.slope + model.bias))
     return rated.withColumn("score", 1 / (1 + odds)).drop("ratio")

@@ -81,6 +81,8 @@ def _plain(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | str:
     head_end = data.find(b"\r\n\r\n", version.end() - 2)
     if head_end < 0:
         return "header without an end"
+    if VERSION.search(data, version.end(), head_end):
+        return "header runs into the next record"
     lines = data[version.end() : head_end].decode("utf-8", "replace").split("\r\n")
     fields = {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
     if not fields.get("content-length", "").isascii() or not fields.get("content-length", "").isdigit():
