@@ -98,6 +98,18 @@ def _plain(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | str:
     return end + 4, fields, block.partition(b"\r\n\r\n")[2] if http else block
 
 
+def _member(data: bytes, start: int, step: int = 1 << 14) -> tuple[bytes, int | None]:
+    """The content of the gzip member at ``start`` and where it ends, None if the data ends first.
+
+    The data goes in a little at a time, as what follows the member is copied.
+    """
+    inflate, parts, at, view = zlib.decompressobj(31), [], start, memoryview(data)
+    while not inflate.eof and at < len(data):
+        parts.append(inflate.decompress(view[at : at + step]))
+        at = min(at + step, len(data))
+    return b"".join(parts), at - len(inflate.unused_data) if inflate.eof else None
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str] | None, bytes | None]]:
     """(offset, length, problem, fields, payload) of each record, and of each gap, which has a problem and no payload.
 
@@ -109,11 +121,10 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str]
     while at < len(data):
         found, end = [], None
         if data.startswith(GZIP, at):
-            inflate = zlib.decompressobj(31)
             try:
-                inner = inflate.decompress(data[at:] if at else data)
-                if inflate.eof:
-                    end = len(data) - len(inflate.unused_data)
+                inner, past = _member(data, at)
+                if past is not None:
+                    end = past
                     found = [(at, end - at, said and f"in member: {said}", fields, payload) for _, _, said, fields, payload in salvage(inner)]
                 else:
                     said = "member without an end"
