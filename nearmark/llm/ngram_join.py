@@ -28,7 +28,7 @@ from nearmark.operators.materialize import materialize, temporary_tables
 COUNTERS = 1 << 20  # n-grams are ranked by the counters they hash to
 SEGMENTS = 32
 #: Rows of one number each that are sent to every task to pick matching rows; more are joined by shuffling.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 2_000_000
 
 
 def _sent(numbers: DataFrame, name: str) -> DataFrame:
