@@ -109,23 +109,45 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * left >= percent * (n + m))
 
 
+def _members(pairs: DataFrame) -> DataFrame:
+    return _sent(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
+
+
+def _beside(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the columns of ``rows`` for both ids, named n_a and n_b and so on."""
+    for side in "ab":
+        pairs = pairs.join(rows.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "id")), side)
+    return pairs
+
+
+def _most_shared() -> Column:
+    """The most n-grams that two sets can share, given their prefixes.
+
+    Up to where the first of both prefixes ends, all shared ones are known; of
+    the rest, no more can be shared than the smaller remainder holds.
+    """
+    end = F.least(F.element_at("prefix_a", -1), F.element_at("prefix_b", -1))
+    rest = lambda side: F.col(f"n_{side}") - F.size(F.filter(f"prefix_{side}", lambda gram: gram <= end))
+    return F.size(F.array_intersect("prefix_a", "prefix_b")) + F.least(rest("a"), rest("b"))
+
+
 def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, ranks: np.ndarray, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough.
 
     The suffix filter comes first: it bounds the overlap by what each segment
-    of the two sets can share.  Only documents in a pair that passes have
-    their whole sets built.
+    of the two sets can share.  The whole prefixes then give a closer bound.  Only
+    documents in a pair that passes both have their whole sets built.
     """
-    counts = lambda name: members.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("segments").alias(f"segments_{name}"))
-    grams = lambda name: sets.select(F.col("id").alias(name), F.col("grams").alias(f"grams_{name}"))
-    most = F.aggregate(F.zip_with("segments_a", "segments_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    total = F.col("n_a") + F.col("n_b")
-    hopeful = pairs.distinct().join(counts("a"), "a").join(counts("b"), "b").where((100 + percent) * most >= percent * total)
-    hopeful = materialize(hopeful.select("a", "b", "n_a", "n_b"), "pairs")
-    wanted = _sent(hopeful.select(F.col("a").alias("id")).union(hopeful.select("b")).distinct(), "wanted")
-    sets = materialize(_sets(texts.join(wanted, "id", "left_semi"), ranks, size), "sets")
-    whole = hopeful.join(grams("a"), "a").join(grams("b"), "b")
-    return materialize(whole.where((100 + percent) * F.size(F.array_intersect("grams_a", "grams_b")) >= percent * total).select("a", "b"), "links")
+    enough = lambda shared, total: (100 + percent) * shared >= percent * total
+    both = F.col("n_a") + F.col("n_b")
+    in_segments = F.aggregate(F.zip_with("segments_a", "segments_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    hopeful = _beside(pairs.distinct(), members.select("id", "n", "segments")).where(enough(in_segments, both))
+    hopeful = materialize(hopeful.select("a", "b").distinct(), "pairs")
+    prefixes = members.select("id", "n", "prefix").join(_members(hopeful), "id", "left_semi")
+    closer = materialize(_beside(hopeful, prefixes).where(enough(_most_shared(), both)).select("a", "b").distinct(), "pairs")
+    sets = materialize(_sets(texts.join(_members(closer), "id", "left_semi"), ranks, size), "sets")
+    similar = enough(F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b"))
+    return materialize(_beside(closer, sets).where(similar).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
