@@ -185,3 +185,35 @@ def best_label_per_key(cmp: SelfComparison) -> DataFrame:
     )
     labelled = kp.withColumn("hit", F.when(F.col("n") > 0, 1).otherwise(0).cast("int"))
     return best_row_per_key(labelled, cmp.keys, by="hit", pick="record_no")
+
+
+def flag_causes(lines: DataFrame, layout: Layout = CURRENT, keys: tuple[str, ...] = K6, facility: str = "facility_code",
+                max_m: float = 200.0, min_m: float = 0.0) -> DataFrame:
+    """Why a key is flagged: ``<keys>, same_key, same_facility, other_facility, nearest_m`` for every key with a neighbour.
+
+    The three tell whether a neighbour belongs to the same key, to another key
+    of the same facility, and to another facility.  What lies at each position
+    is counted instead of listed: the same facility has another key there when it
+    has more keys at the position than this one.  So the rows grow with the keys
+    and the positions near them, not with the pairs of keys.
+    """
+    points = line_points(lines.select("line"), layout, keys, extra=(), carry=()).select(*keys, "lat", "lon")
+    points = materialize(points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct(), "key_points")
+    positions = weighted_positions(points)
+    near = position_pairs(positions.select("lat", "lon"), positions, max_m, min_m).drop("anchor_w")
+
+    def there(df: DataFrame) -> DataFrame:
+        return df.withColumnsRenamed({"lat": "anchor_lat", "lon": "anchor_lon"})
+
+    place = ["anchor_lat", "anchor_lon"]
+    facility_keys = there(points.groupBy(facility, "lat", "lon").agg(F.count("*").alias("n_keys")))
+    facilities = facility_keys.groupBy(*place).agg(F.count("*").alias("n_facilities"))
+    seen = points.join(near.join(facilities, place), ["lat", "lon"]).drop("lat", "lon")
+    seen = seen.join(facility_keys, [facility, *place], "left").join(there(points).withColumn("own", F.lit(1)), [*keys, *place], "left")
+    own, n_keys = F.coalesce("own", F.lit(0)), F.coalesce("n_keys", F.lit(0))
+    return seen.groupBy(*keys).agg(
+        F.max(own > 0).alias("same_key"),
+        F.max(n_keys > own).alias("same_facility"),
+        F.max(F.col("n_facilities") > F.when(n_keys > 0, 1).otherwise(0)).alias("other_facility"),
+        F.min("distance_m").alias("nearest_m"),
+    )

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearmark.functions.geo import haversine_m
 from nearmark.layout import CURRENT, K6, Layout
 from nearmark.operators.keys import flag_counts, neighbor_counts
 from nearmark.operators.materialize import materialize
 from nearmark.operators.radius import neighbour_weights, position_pairs, weighted_positions
-from nearmark.plans.points import line_points
+from nearmark.plans.points import line_points, with_degrees
 from nearmark.sources.survey import survey_anchor_points
 
 
@@ -46,3 +47,20 @@ def survey_hit_pairs(lines: DataFrame, points: DataFrame, layout: Layout = CURRE
     return out.select(
         "record_no", "point_id", "distance_m", F.explode(F.array_repeat(F.lit(0), F.col("c"))).alias("_r")
     ).drop("_r")
+
+
+def unit_errors(records: DataFrame, points: DataFrame, targets: DataFrame) -> DataFrame:
+    """How far survey points lie from the unit they were taken for: ``unit_id, n_points, nearest_m, mean_m, farthest_m``.
+
+    A point's error is its distance to the nearest recorded position of its
+    unit.  The distances are null for a unit without a recorded position.  A
+    unit's lines become its distinct positions before the join: a unit may have
+    very many lines, but they lie at a few positions.
+    """
+    positions = with_degrees(records, on_invalid="drop").select("unit_id", F.col("lat").alias("unit_lat"), F.col("lon").alias("unit_lon")).distinct()
+    taken = survey_anchor_points(points).join(targets.where("unit_id <> ''"), "point_id")
+    error = F.min(haversine_m("lat", "lon", "unit_lat", "unit_lon")).alias("error_m")
+    errors = taken.join(positions, "unit_id", "left").groupBy("unit_id", "point_id").agg(error)
+    return errors.groupBy("unit_id").agg(
+        F.count("*").alias("n_points"), F.min("error_m").alias("nearest_m"), F.avg("error_m").alias("mean_m"), F.max("error_m").alias("farthest_m")
+    )

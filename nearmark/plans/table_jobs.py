@@ -3,7 +3,8 @@
 Each function takes a session and the folder holding the tables
 ``unit_lines`` (current equipment extract), ``anchor_lines`` (planned and
 partner equipment, the anchors), ``legacy_unit_lines`` (older 38-field
-extract) and ``survey_points`` (GPS survey points), each stored as
+extract), ``survey_points`` (GPS survey points) and ``survey_targets`` (the
+unit each point was taken for), each stored as
 ``<name>.parquet``; extract tables have one ``line`` column.  Each returns a
 DataFrame.  Jobs that write files write them to a new folder under the
 session's shared folder and return what was written, read back.
@@ -23,7 +24,7 @@ from nearmark.operators.keys import count_keys
 from nearmark.operators.materialize import temporary_tables
 from nearmark.plans import cross_compare as cross
 from nearmark.plans import file_jobs
-from nearmark.plans import quality, versions
+from nearmark.plans import quality, site_groups, versions
 from nearmark.plans import self_compare as selfc
 from nearmark.plans import survey_compare as survey
 from nearmark.session import fresh_output_path
@@ -195,8 +196,35 @@ def legacy_to_current_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def latest_unit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of each equipment record.
+
+    Lines that are no records are written as a parquet table to a new
+    ``lines_set_aside`` folder under the session's shared folder.
+    """
+    records, others = versions.split_off_records(_lines(spark, folder, "unit_lines"))
+    write_table(others, fresh_output_path(spark, "lines_set_aside"))
+    return versions.latest_versions(records)
+
+
+def equipment_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Current and planned equipment grouped into physical sites."""
+    return site_groups.group_into_sites(_lines(spark, folder, "unit_lines"), _lines(spark, folder, "anchor_lines"))
+
+
+def self_flag_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each flagged six-field key, whose equipment is near it and how near."""
+    return selfc.flag_causes(_lines(spark, folder, "unit_lines")).select(*K6, "same_key", "same_facility", "other_facility", "nearest_m")
+
+
 # -------------------------------------------------------------- survey jobs
 
+def unit_survey_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far survey points lie from the recorded positions of their unit, by unit."""
+    units = csv_fields(_lines(spark, folder, "unit_lines"), CURRENT)
+    return survey.unit_errors(units, _table(spark, folder, "survey_points"), _table(spark, folder, "survey_targets"))
+
+
 def survey_point_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per six-field key: survey points in the band and the flag."""
     out = survey.survey_key_flags(_lines(spark, folder, "unit_lines"), _table(spark, folder, "survey_points"))

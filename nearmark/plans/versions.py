@@ -1,4 +1,4 @@
-"""Positions of the same record or unit in different versions and extracts."""
+"""Versions of the same record, and its or its unit's positions in different versions and extracts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearmark.functions.geo import haversine_m
+from nearmark.layout import CURRENT, Layout
 from nearmark.plans.points import with_degrees
+from nearmark.sources.extracts import csv_fields
 
 
 def moved_records(records: DataFrame) -> DataFrame:
@@ -37,3 +39,25 @@ def positions_then_and_now(legacy: DataFrame, current: DataFrame) -> DataFrame:
     then = with_degrees(legacy, on_invalid="drop").select(F.col("record_no").alias("legacy_record_no"), "unit_id", F.col("lat").alias("legacy_lat"), F.col("lon").alias("legacy_lon"))
     distance = haversine_m(F.col("legacy_lat"), F.col("legacy_lon"), F.col("current_lat"), F.col("current_lon"))
     return then.join(now, "unit_id").select("legacy_record_no", "unit_id", "legacy_lat", "legacy_lon", "current_lat", "current_lon", "n_current_lines", distance.alias("distance_m"))
+
+
+def split_off_records(lines: DataFrame, record_no: str = r"^R[0-9]{13}\z", layout: Layout = CURRENT) -> tuple[DataFrame, DataFrame]:
+    """The lines whose record number has the form ``record_no``, as ``record_no, modified_at, line``, and all other lines.
+
+    The other lines are comments, trailers, headers, empty lines and damaged records.
+    """
+    is_record = F.col("record_no").rlike(record_no)
+    fields = csv_fields(lines, layout, keep=("line",)).select("record_no", F.coalesce("modified_at", F.lit("")).alias("modified_at"), "line")
+    others = fields.where(~F.coalesce(is_record, F.lit(False))).select("line")
+    return fields.where(is_record), others.unionAll(lines.where("line = ''").select("line"))
+
+
+def latest_versions(records: DataFrame) -> DataFrame:
+    """The current line of each record: ``record_no, modified_at, n_versions, line``.
+
+    It is the one with the greatest ``modified_at``, then the greatest text.
+    ``n_versions`` counts the record's distinct lines.
+    """
+    version = F.max(F.struct("modified_at", "line")).alias("last")
+    latest = records.distinct().groupBy("record_no").agg(F.count("*").alias("n_versions"), version)
+    return latest.select("record_no", "last.modified_at", "n_versions", "last.line")

@@ -107,8 +107,8 @@ def split_fields(
     return staged.select(*cols)
 
 
-def csv_fields(lines: DataFrame, layout: Layout, line_col: str = "line") -> DataFrame:
-    """Parse a table of lines into the layout's CSV fields.
+def csv_fields(lines: DataFrame, layout: Layout, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse a table of lines into the layout's CSV fields, after the input columns named in ``keep``.
 
     Every non-empty line gives a record.  The parser makes none of a line
     with only spaces, so that line is taken as its first field.
@@ -118,8 +118,8 @@ def csv_fields(lines: DataFrame, layout: Layout, line_col: str = "line") -> Data
     parsed = F.from_csv(F.col(line_col), ddl, {k: v for k, v in CSV_READ_OPTIONS.items() if k != "header"})
     return (
         lines.where(F.col(line_col) != "")
-        .select(parsed.alias("r"), F.when(~F.col(line_col).rlike(r"[^\x00-\x20]"), F.col(line_col)).alias("blank"))
-        .select(F.coalesce("blank", F.col("r").getField(layout.fields[0])).alias(layout.fields[0]),
+        .select(*keep, parsed.alias("r"), F.when(~F.col(line_col).rlike(r"[^\x00-\x20]"), F.col(line_col)).alias("blank"))
+        .select(*keep, F.coalesce("blank", F.col("r").getField(layout.fields[0])).alias(layout.fields[0]),
                 *[F.col("r").getField(n).alias(n) for n in layout.fields[1:]])
     )
 

@@ -6,7 +6,7 @@ import pytest
 from nearmark.plans import table_jobs
 from nearmark.streaming import survey_stream
 
-TABLES = ("unit_lines", "anchor_lines", "legacy_unit_lines", "survey_points")
+TABLES = ("unit_lines", "anchor_lines", "legacy_unit_lines", "survey_points", "survey_targets")
 SQL = table_jobs.brute_force_sql()
 
 

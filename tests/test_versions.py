@@ -4,7 +4,7 @@ import pytest
 
 from helpers import legacy_line, make_line
 from nearmark.layout import CURRENT, LEGACY
-from nearmark.plans import cross_compare, file_jobs, versions
+from nearmark.plans import cross_compare, file_jobs, site_groups, versions
 from nearmark.sources.extracts import csv_fields, read_delimited_files
 
 LON = "127:0.0/0"
@@ -48,3 +48,20 @@ def test_backslashes_and_spaces_are_ordinary_text(spark, scratch):
 def test_an_existing_output_folder_stops_a_job_before_it_reads(spark, scratch):
     with pytest.raises(FileExistsError):
         file_jobs.run_cross_proximity_enrich(spark, "/no/such/sites", "/no/such/anchors", str(scratch))
+
+
+def test_latest_versions_and_lines_set_aside(spark):
+    line = lambda no, day, note="": make_line(record_no=no, modified_at=day, note=note)
+    first = "R0000000000001"
+    rows = [line(first, "2026-01-01"), line(first, "2026-01-02", "a"), line(first, "2026-01-02", "b"), line(first, "2026-01-02", "b"), line(first + "2", "1"), "# end", "", "  "]
+    records, others = versions.split_off_records(spark.createDataFrame([(r,) for r in rows], "line string"))
+    assert [tuple(r) for r in versions.latest_versions(records).collect()] == [(first, "2026-01-02", 3, line(first, "2026-01-02", "b"))]
+    assert sorted(r.line for r in others.collect()) == sorted([line(first + "2", "1"), "# end", "", "  "])
+
+
+def test_a_chain_of_near_positions_is_one_site(spark):
+    """Each point is about 93 m north of the one before; the last is far away."""
+    lines = lambda no, lats: spark.createDataFrame([(make_line(record_no=f"{no}{i}", lat_dms=lat, lon_dms=LON),) for i, lat in enumerate(lats)], "line string")
+    chain = [f"37:0.{3 * i}/0" for i in range(12)]
+    got = site_groups.group_into_sites(lines("R", chain[::2] + [chain[0], "bad"]), lines("P", chain[1::2] + ["38:0.0/0"])).collect()
+    assert sorted((r.site_lat, r.n_unit_lines, r.n_anchor_lines) for r in got) == [(37.0, 7, 6)] * 13 + [(38.0, 0, 1)]
