@@ -150,6 +150,22 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, ranks: np.
     return materialize(_beside(closer, sets).where(similar).select("a", "b"), "links")
 
 
+def _without_copies(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One profile of each set, and every row as (id, n, original), the original being the smallest id with the same set.
+
+    Only the sets' hashes are shuffled to find the copies, not the profiles.
+    """
+    same_set = ["n", "one", "other"]
+    usable = profiles.where("n > 0 and id is not null")
+    firsts = usable.groupBy(*same_set).agg(F.min(F.struct("id", "row")).alias("first"))
+    rows = profiles.select("id", "row", *same_set).join(firsts, same_set, "left")
+    rows = materialize(rows.select("id", "n", "row", F.col("first.id").alias("original"), F.col("first.row").alias("first_row")), "rows")
+    copies = materialize(rows.where("id is not null and row <> first_row").select("row"), "copies")
+    few = copies.count() <= BROADCAST_ROWS
+    members = usable.join(F.broadcast(copies) if few else copies, "row", "left_anti").select("id", "n", "prefix", "segments")
+    return members if few else materialize(members, "members"), rows.select("id", "n", "original")
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of every row of ``docs``: key, n_shingles, component_id.
 
@@ -162,12 +178,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     with temporary_tables(docs.sparkSession):
         texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
         ranks = frequency_ranks(texts, size)
-        profiles = materialize(_profiles(texts, ranks, size, percent), "profiles")
-        same_set = ["n", "one", "other"]
-        members = materialize(
-            profiles.where("n > 0 and id is not null").groupBy(*same_set).agg(F.min("id").alias("id"), F.any_value("prefix").alias("prefix"), F.any_value("segments").alias("segments")),
-            "members",
-        )
+        profiles = materialize(_profiles(texts, ranks, size, percent).withColumn("row", F.monotonically_increasing_id()), "profiles")
+        members, rows = _without_copies(profiles)
         postings = members.select("id", "n", F.posexplode("prefix").alias("at", "gram"))
         lists = _sent(postings.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1").select("gram"), "lists")
         postings = materialize(postings.join(lists, "gram"), "postings")
@@ -187,8 +199,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         more = _verified(others.join(everyone, "gram").where(differ & _may_link(percent)).select(F.col("id").alias("a"), "b"), members, texts, ranks, size, percent)
         groups = components(groups.toDF("a", "b").union(more))
 
-        named = members.select(*same_set, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
-        result = profiles.select("id", *same_set).join(named, same_set, "left").select(
-            F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        result = rows.join(groups.withColumnRenamed("node", "original"), "original", "left").select(
+            F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "original", "id").alias("component_id")
         )
         return materialize(result, "groups", keep=True)
