@@ -2,8 +2,9 @@
 
 The network sees the two words before and the two after a masked one and
 predicts the word's class; the word's share of its class then gives its
-probability.  Words are hashed to a fixed number of ids, and classes hold ids
-of similar frequency, each about as large a part of the corpus.  A document's
+probability.  Every word of the corpus is counted, and its share comes from its
+own count.  Classes hold words of similar frequency, each about as large a part
+of the corpus.  The network's size grows with the vocabulary.  A document's
 score is its pseudo-log-likelihood, the sum of the log-probabilities of all
 its words, each one masked in turn.
 """
@@ -19,82 +20,163 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearmark.llm.arrays import WordHasher, table_sum, text_chunks, with_results
+from nearmark.operators.materialize import materialize, temporary_tables
 
-IDS, HIDDEN, CLASSES = 1 << 12, 16, 64
+HIDDEN = 16
+LEAST_IDS, LEAST_CLASSES = 1 << 12, 64  # for small vocabularies; larger ones have more
 SIDES = (-2, -1, 1, 2)
-OUTSIDE = IDS  # the id of places before and after a text
+SLOT_SHIFT = np.uint64(47)
 MASKED = 5  # one word in so many is a training target
 BATCH = 1024
-SHAPES = ((len(SIDES) * (IDS + 1), HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 
 
-def _ids(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids with two places outside around each text, the places of the words among them, and where each text's words begin."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words that occur more than once, sorted by hash, with the kind of each; any other word is of the last kind.
+
+    Words of one kind have the same class and count, and so the same
+    probability in a given place.  The ``own`` most frequent words are each a
+    kind of their own, which is also their id in the network's input.  The rest
+    are spread over the remaining ids.  Id ``ids`` stands for places outside a text.
+
+    ``first_words`` and ``first_kinds`` have a slot for each start of a hash, with
+    the most frequent word there, so that few words need a search.
+    """
+
+    words: np.ndarray
+    kinds: np.ndarray
+    first_words: np.ndarray
+    first_kinds: np.ndarray
+    classes: np.ndarray
+    log_share: np.ndarray
+    totals: np.ndarray
+    own: int
+    ids: int
+
+    def __call__(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The kinds and the ids of hashed words."""
+        slots = (words >> SLOT_SHIFT).astype(np.int64)
+        kinds = self.first_kinds[slots]
+        rest = np.flatnonzero(self.first_words[slots] != words)
+        at = np.searchsorted(self.words, words[rest])
+        kinds[rest] = np.where(self.words[at] == words[rest], self.kinds[at], len(self.classes) - 1)
+        ids, shared = kinds.copy(), np.flatnonzero(kinds >= self.own)
+        ids[shared] = self.own + (words[shared] % np.uint64(self.ids - self.own)).astype(np.int32)
+        return kinds, ids
+
+
+def _vocabulary(words: np.ndarray, counts: np.ndarray, once: int) -> Vocabulary:
+    """From the words that occur more than once, and how many others there are."""
+    size, total = len(words) + once, counts.sum() + max(once, 1)
+    ids, n_classes = max(LEAST_IDS, round(size ** (2 / 3))), max(LEAST_CLASSES, round(size ** (1 / 3)))
+    own = min(ids // 2, len(words))
+    order = np.lexsort((words, -counts))
+    ranked = counts[order]
+    classes = np.minimum((np.cumsum(ranked) - ranked / 2) / total * n_classes, n_classes - 1).astype(np.int64)
+    new = np.ones(len(words), bool)
+    new[own + 1 :] = (np.diff(ranked[own:]) != 0) | (np.diff(classes[own:]) != 0)
+    kinds = np.empty(len(words), np.int32)
+    kinds[order] = np.cumsum(new) - 1
+    totals = np.append(np.bincount(classes, ranked, n_classes), max(once, 1))  # words that occur once are a class
+    of_kind, times = np.append(classes[new], n_classes), np.append(ranked[new], 1)
+    once_kind = np.int32(new.sum())
+    first_words, first_kinds = np.zeros(1 << 17, np.uint64), np.full(1 << 17, once_kind)
+    slots = (words[order] >> SLOT_SHIFT).astype(np.int64)
+    slots, at = np.unique(slots, return_index=True)  # the first of each slot is its most frequent word
+    first_words[slots], first_kinds[slots] = words[order[at]], kinds[order[at]]
+    by_hash = np.argsort(words)
+    end = np.array([np.iinfo(np.uint64).max], np.uint64)  # so that a search for any hash ends inside the table
+    return Vocabulary(
+        np.append(words[by_hash], end), np.append(kinds[by_hash], once_kind), first_words, first_kinds,
+        of_kind, np.log(times / totals[of_kind]), totals / total, own, ids,
+    )
+
+
+def count_words(texts: DataFrame) -> Vocabulary:
+    """Count every word of the only column on Spark, by its 64-bit hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for _, _, data, offsets in text_chunks(batch.column(0), 1 << 22):
+                found, times = np.unique(hasher(data, offsets)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "n"])
+
+    with temporary_tables(texts.sparkSession):
+        counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        counted = materialize(counted, "word-counts")
+        repeated = counted.where("n > 1").toArrow()
+        once = counted.where("n = 1").count()
+    return _vocabulary(repeated["word"].to_numpy().view(np.uint64), repeated["n"].to_numpy(), once)
+
+
+def _places(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids with two places outside around each text, the places of the words among them, the words' kinds, and where each text's words begin."""
     words, starts = hasher(data, offsets)
-    ids = np.full(len(words) + 4 * (len(starts) - 1), OUTSIDE)
+    ids = np.full(len(words) + 4 * (len(starts) - 1), vocabulary.ids)
     at = np.arange(len(words)) + np.repeat(4 * np.arange(len(starts) - 1) + 2, np.diff(starts))
-    ids[at] = (words >> np.uint64(52)).astype(np.int64)
-    return ids, at, starts
+    kinds, ids[at] = vocabulary(words)
+    return ids, at, kinds, starts
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """Classes of the ids, each id's log share of its class, and the network's weights."""
+    """The vocabulary and the network's weights."""
 
-    classes: np.ndarray
-    log_share: np.ndarray
+    vocabulary: Vocabulary
     inputs: np.ndarray
     inputs_bias: np.ndarray
     outputs: np.ndarray
     outputs_bias: np.ndarray
 
+    @property
+    def weights(self) -> tuple[np.ndarray, ...]:
+        return self.inputs, self.inputs_bias, self.outputs, self.outputs_bias
+
     def hidden(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        rows = [ids[at + side] + k * (IDS + 1) for k, side in enumerate(SIDES)]
+        rows = [ids[at + side] + k * (self.vocabulary.ids + 1) for k, side in enumerate(SIDES)]
         return np.tanh(sum(self.inputs[r] for r in rows) + self.inputs_bias), rows
 
-    def log_probabilities(self, ids: np.ndarray, at: np.ndarray, step: int = 1 << 14) -> np.ndarray:
-        out = np.zeros(len(at))
+    def log_probabilities(self, ids: np.ndarray, at: np.ndarray, kinds: np.ndarray, step: int = 1 << 10) -> np.ndarray:
+        out, words, ones = np.zeros(len(at)), self.vocabulary, np.ones(len(self.outputs_bias), np.float32)
         for lo in range(0, len(at), step):
             part = at[lo : lo + step]
-            logits = self.hidden(ids, part)[0] @ self.outputs + self.outputs_bias
-            word = ids[part]
-            out[lo : lo + step] = logits[np.arange(len(part)), self.classes[word]] - np.log(np.exp(logits).sum(1)) + self.log_share[word]
+            logits = self.hidden(ids, part)[0] @ self.outputs
+            logits += self.outputs_bias
+            kind = kinds[lo : lo + step]
+            out[lo : lo + step] = logits[np.arange(len(part)), words.classes[kind]] + words.log_share[kind]
+            out[lo : lo + step] -= np.log(np.exp(logits, out=logits) @ ones)
         return out
 
 
-def _start(counts: np.ndarray) -> MaskedModel:
-    """Classes from the ids' counts, and small weights that are the same in every run."""
-    share = (counts + 0.1) / (counts + 0.1).sum()
-    order = np.argsort(-share, kind="stable")
-    classes = np.zeros(IDS, np.int64)
-    middle = np.cumsum(share[order]) - share[order] / 2
-    classes[order] = np.minimum((middle * CLASSES).astype(np.int64), CLASSES - 1)
-    totals = np.bincount(classes, share, CLASSES)
-    random = np.random.default_rng(7)
+def _start(vocabulary: Vocabulary) -> MaskedModel:
+    """Small weights that are the same in every run."""
+    random, totals = np.random.default_rng(7), vocabulary.totals
     return MaskedModel(
-        classes, np.log(share / totals[classes]),
-        random.normal(0, 0.1, SHAPES[0]).astype(np.float32), np.zeros(HIDDEN, np.float32),
-        random.normal(0, 0.1, SHAPES[2]).astype(np.float32), np.log(np.maximum(totals, 1e-6)).astype(np.float32),
+        vocabulary,
+        random.normal(0, 0.1, (len(SIDES) * (vocabulary.ids + 1), HIDDEN)).astype(np.float32), np.zeros(HIDDEN, np.float32),
+        random.normal(0, 0.1, (HIDDEN, len(totals))).astype(np.float32), np.log(np.maximum(totals, 1e-6)).astype(np.float32),
     )
 
 
 def _train(model: MaskedModel, texts: Iterator[pa.Array], rate: float = 0.1) -> np.ndarray:
     """One pass of AdaGrad over the masked words of a partition; the weights times the number of targets, then that number."""
-    weights = [np.array(w) for w in (model.inputs, model.inputs_bias, model.outputs, model.outputs_bias)]
+    weights = [np.array(w) for w in model.weights]
     squares = [np.full(w.shape, 1e-3, np.float32) for w in weights]
-    model = MaskedModel(model.classes, model.log_share, *weights)  # shares the arrays that change below
+    model = MaskedModel(model.vocabulary, *weights)  # shares the arrays that change below
     hasher, random, seen = WordHasher(), np.random.default_rng(11), 0
     for column in texts:
         for _, _, data, offsets in text_chunks(column):
-            ids, at, _ = _ids(data, offsets, hasher)
-            targets = random.permutation(at)[: -(-len(at) // MASKED)]
+            ids, at, kinds, _ = _places(data, offsets, hasher, model.vocabulary)
+            classes = model.vocabulary.classes[kinds]
+            targets = random.permutation(len(at))[: -(-len(at) // MASKED)]
             seen += len(targets)
             for lo in range(0, len(targets), BATCH):
                 part = targets[lo : lo + BATCH]
-                hidden, rows = model.hidden(ids, part)
+                hidden, rows = model.hidden(ids, at[part])
                 odds = np.exp(hidden @ model.outputs + model.outputs_bias)
                 error = odds / odds.sum(1, keepdims=True)
-                error[np.arange(len(part)), model.classes[ids[part]]] -= 1
+                error[np.arange(len(part)), classes[part]] -= 1
                 error /= len(part)
                 back = (error @ model.outputs.T) * (1 - hidden**2)
                 used, place = np.unique(np.concatenate(rows), return_inverse=True)
@@ -111,23 +193,14 @@ def _train(model: MaskedModel, texts: Iterator[pa.Array], rate: float = 0.1) ->
 def fit(docs: DataFrame, text: str = "text", rounds: int = 2) -> MaskedModel:
     """Train on every document: each partition trains a copy of the network, and each round ends with their weighted mean."""
     texts = docs.select(text)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        hasher, counts = WordHasher(), np.zeros(IDS, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                counts += np.bincount((hasher(data, offsets)[0] >> np.uint64(52)).astype(np.int64), minlength=IDS)
-        return counts
-
-    counts = table_sum(texts, count)
-    model = _start(np.zeros(IDS) if counts is None else counts)
+    model = _start(count_words(texts))
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
         table = table_sum(texts, lambda batches, shared=shared: _train(shared.value, (batch.column(0) for batch in batches)))
         if table is None or not table[-1]:
             break
-        parts = np.split(table[:-1] / table[-1], np.cumsum([int(np.prod(shape)) for shape in SHAPES])[:-1])
-        model = MaskedModel(model.classes, model.log_share, *(p.reshape(shape).astype(np.float32) for p, shape in zip(parts, SHAPES, strict=True)))
+        parts = np.split(table[:-1] / table[-1], np.cumsum([w.size for w in model.weights])[:-1])
+        model = MaskedModel(model.vocabulary, *(p.reshape(w.shape).astype(np.float32) for p, w in zip(parts, model.weights, strict=True)))
     return model
 
 
@@ -141,11 +214,11 @@ def score(docs: DataFrame, model: MaskedModel, keep: list[str | Column], text: s
         for batch in batches:
             counts, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch))
             for lo, hi, data, offsets in text_chunks(batch["text"]):
-                ids, at, starts = _ids(data, offsets, hasher)
+                ids, at, kinds, starts = _places(data, offsets, hasher, shared.value.vocabulary)
                 counts[lo:hi] = np.diff(starts)
                 filled = np.flatnonzero(np.diff(starts))
                 if len(filled):
-                    sums[lo + filled] = np.add.reduceat(shared.value.log_probabilities(ids, at), starts[filled])
+                    sums[lo + filled] = np.add.reduceat(shared.value.log_probabilities(ids, at, kinds), starts[filled])
             yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(counts), pa.array(sums)], ["kept", "n_words", "log_likelihood"])
 
     scored = with_results(rows, run, n_words="long", log_likelihood="double")

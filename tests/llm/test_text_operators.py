@@ -116,6 +116,19 @@ def test_fluent_texts_score_above_shuffled_ones(spark):
     assert [(r.n_words, r.log_likelihood, r.mean_log_likelihood) for r in scored[80:83]] == [(0, 0.0, None)] * 3
 
 
+def test_a_word_is_as_likely_as_its_own_count_makes_it(spark):
+    rare, frequent = [f"rare{i}" for i in range(6000)], ["often"] * 4000 + ["also"] * 2000
+    model = lm_scoring.fit(table(spark, [" ".join(random.Random(6).sample(rare + frequent, 12_000))]))
+    probe = ["often", "also", "never-seen", *rare]
+    often, also, unseen, *others = [r.log_likelihood for r in lm_scoring.score(table(spark, probe), model, ["doc_id"]).orderBy("doc_id").collect()]
+    assert often > also > max(others) and max(others) - min(others) < 1e-6 and unseen == pytest.approx(others[0])
+
+
+def test_the_network_grows_with_the_vocabulary():
+    small, large = (lm_scoring._vocabulary(np.arange(n, dtype=np.uint64), np.arange(n) + 2, n) for n in (1000, 1_000_000))
+    assert large.ids > small.ids and len(large.totals) > len(small.totals)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = ["<p>é</p>", None, "", "<p>é</p>", "a\r\n\r\nWARC/1.1\r\nb", "x" * 100_000]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://example.org/ {i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
