@@ -45,7 +45,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class WordHasher:
     """64-bit hashes of the words in UTF-8 bytes, A-Z read as a-z.
 
-    With ``stem`` only so many bytes at a word's start count, so that its endings share a hash.
+    With ``stem`` only so many characters at a word's start count, so that its endings share a hash.
     """
 
     def __init__(self, separators: bytes = WHITESPACE, stem: int | None = None) -> None:
@@ -74,8 +74,10 @@ class WordHasher:
         place = np.arange(len(at)) - np.repeat(starts, lengths)
         terms = self.values[data[at]] * self.powers[place]
         if self.stem:
-            terms[place >= self.stem] = 0
-            lengths = np.minimum(lengths, self.stem)
+            characters = np.cumsum((data[at] & 0xC0) != 0x80)  # bytes that continue a character don't count
+            kept = characters - np.repeat(characters[starts], lengths) < self.stem
+            terms[~kept] = 0
+            lengths = np.add.reduceat(kept, starts, dtype=np.int64)
         sums = np.add.reduceat(terms, starts)
         return mixed(sums + lengths.astype(np.uint64)), np.searchsorted(at[starts], offsets)
 

@@ -5,6 +5,10 @@ many different words a word follows.  A class has counts of its own for
 expressions that it clearly uses more or less than the other.  All others, the
 rare ones above all, are smoothed through counts that the classes share and so
 favour neither.
+
+Words that by themselves show which class uses them are counted whole.  Others are
+counted by their stem, so that inflected and compound forms add up.  Scripts
+without spaces between words are read as overlapping pairs and triples of characters.
 """
 
 from __future__ import annotations
@@ -14,26 +18,71 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearmark.llm.arrays import WordHasher, table_sum, text_chunks, with_results
+from nearmark.llm.arrays import MULTIPLIER, WordHasher, mixed, table_sum, text_chunks, with_results
 from nearmark.llm.sampling import fold, sample_rows
 from nearmark.operators.materialize import materialize
 
 WORDS, PAIRS = 1 << 18, 1 << 20  # sizes of the count tables, whatever the vocabulary
-STEM = 6  # bytes of a word that count, so that inflected and compound forms are one expression
+STEM = 6  # characters that inflected and compound forms share
 DISCOUNT = 0.75
 RARE = 4  # an expression in fewer of the labelled documents tells nothing about a class
 EVIDENCE = 4.0  # standard deviations from an even use at which a class gets counts of its own
-SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
+MARK = 1  # the byte before each character of a script without spaces
+SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum() and c != MARK)
+BREAKS = r"[\x01\x{80}-\x{A0}\x{2000}-\x{200A}\x{2010}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+class Expressions:
+    """Hashes of the expressions in texts: the words in ``whole``, a sorted table, and the stems of all others."""
+
+    def __init__(self, whole: np.ndarray) -> None:
+        self.whole = whole
+        self.words, self.stems = WordHasher(SEPARATORS), WordHasher(SEPARATORS, STEM)
 
+    def both(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(whole words, their stems, where each text's begin, which are of a script without spaces) for runs of texts.
 
-def _pairs(column: pa.Array, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        For a character of a script without spaces these are it and the next two, and it and the next.
+        """
+        column = pc.replace_substring_regex(column.cast(pa.large_string()), BREAKS, " ")
+        for _, _, data, offsets in text_chunks(pc.replace_substring_regex(column, UNSPACED, f" {chr(MARK)}\\1 ")):
+            words, starts = self.words(data, offsets)
+            stems = self.stems(data, offsets)[0]
+            single = np.zeros(len(words), bool)
+            if (data == MARK).any():
+                inside = self.words.is_word[data]
+                begins = inside & ~np.concatenate(([False], inside[:-1]))
+                first = offsets[:-1][offsets[:-1] < len(data)]
+                begins[first] = inside[first]
+                single = data[begins] == MARK
+                ends = np.zeros(len(words) + 1, bool)
+                ends[starts] = True
+                two = np.flatnonzero(single[:-1] & single[1:] & ~ends[1:-1])
+                stems[two] = mixed(words[two] * MULTIPLIER + words[two + 1])
+                three = two[:-1][np.diff(two) == 1]
+                pairs = stems.copy()
+                pairs[three] = mixed(stems[three] * MULTIPLIER + words[three + 2])
+                words = np.where(single, pairs, words)
+            yield mixed(words + np.uint64(1)), stems, starts, single  # a short word differs from the stem that it equals
+
+    def __call__(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for words, stems, starts, single in self.both(column):
+            if len(self.whole):
+                at = np.minimum(np.searchsorted(self.whole, words), len(self.whole) - 1)
+                stems = np.where(self.whole[at] == words, words, stems)
+            yield stems, starts, single
+
+
+def _pairs(column: pa.Array, expressions: Expressions) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(words, the word before each or 0 at a text's start, where each text's begin) for runs of texts."""
-    for _, _, data, offsets in text_chunks(column):
-        words, starts = hasher(data, offsets)
+    for words, starts, single in expressions(column):
         before = np.concatenate((np.zeros(1, np.uint64), words))[:-1] if len(words) else words
+        before[single] = 1  # overlapping characters would nearly tell the next ones
         before[starts[:-1][starts[:-1] < len(words)]] = 0
         yield words, before, starts
 
@@ -65,17 +114,18 @@ class ToxicityModel:
     both_pairs: np.ndarray
     both_firsts: np.ndarray
     shared: np.ndarray
+    whole: np.ndarray
     width: float = 1.0
     slope: float = 1.0
     bias: float = 0.0
 
-    def ratios(self, column: pa.Array, hasher: WordHasher) -> np.ndarray:
+    def ratios(self, column: pa.Array, expressions: Expressions) -> np.ndarray:
         """For each text the log of its likelihood as toxic over that as ordinary, for each word; 0 without words.
 
         Below 0 it is reduced to a tenth.
         """
         out = [np.zeros(0)]
-        for words, before, starts in _pairs(column, hasher):
+        for words, before, starts in _pairs(column, expressions):
             word, first, pair = _bucket(words), _bucket(before), _pair_bucket(before, words)
             both, lowest = self.both_pairs[pair] / self.both_firsts[first], self.shared[word]
             toxic, ordinary = (
@@ -90,14 +140,39 @@ class ToxicityModel:
         return np.concatenate(out)
 
 
+def _telling_words(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of whole words that one class clearly uses more than the other, by the documents that hold them."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expressions = Expressions(np.zeros(0, np.uint64))
+        for batch in batches:
+            for label in (0, 1):
+                for found, _, starts, _ in expressions.both(batch["text"].filter(pc.equal(batch["toxic"], label))):
+                    once = [np.unique(found[lo:hi]) for lo, hi in zip(starts, starts[1:])]
+                    found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *once]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), label, np.int32)), pa.array(found.view(np.int64)), pa.array(times)], ["toxic", "word", "n"])
+
+    counted = examples.mapInArrow(words, "toxic int, word long, n long").groupBy("word").agg(
+        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
+        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("ordinary"),
+    )
+    counted = materialize(counted, "class-words")
+    total = counted.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).first()
+    often = counted.where(F.col("toxic") + F.col("ordinary") >= RARE).toArrow()
+    n_toxic, n_ordinary = total["toxic"] or 1, total["ordinary"] or 1
+    telling = _differs(often["toxic"].to_numpy(), often["ordinary"].to_numpy(), n_toxic / (n_toxic + n_ordinary))
+    return np.sort(often["word"].to_numpy().view(np.uint64)[telling])
+
+
 def _count(examples: DataFrame) -> ToxicityModel:
     """Count the documents with each word pair on Spark and add them up in tables of fixed size."""
+    whole = _telling_words(examples)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(SEPARATORS, STEM)
+        expressions = Expressions(whole)
         for batch in batches:
             for label in (0, 1):
-                for words, before, starts in _pairs(batch["text"].filter(pa.compute.equal(batch["toxic"], label)), hasher):
+                for words, before, starts in _pairs(batch["text"].filter(pc.equal(batch["toxic"], label)), expressions):
                     once = [np.unique(np.stack((before, words), 1)[lo:hi].view("u8,u8")) for lo, hi in zip(starts, starts[1:]) if lo < hi]
                     found, times = np.unique(np.concatenate([np.zeros(0, "u8,u8"), *once]), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), label, np.int32)), pa.array(found["f0"].view(np.int64)), pa.array(found["f1"].view(np.int64)), pa.array(times)], ["toxic", "before", "word", "n"])
@@ -139,7 +214,7 @@ def _count(examples: DataFrame) -> ToxicityModel:
         rest = np.clip(1 - kept[k] / firsts[k] - both_kept / both_firsts, 0.01, 1)
         classes.append(ClassCounts(own_pairs[k].astype(np.float32), rest.astype(np.float32), single.astype(np.float32), max(1 - single.sum(), 0.01)))
     shared = (follows + 0.5) / (follows + 0.5).sum()
-    return ToxicityModel(*classes, *firsts, both_pairs.astype(np.float32), both_firsts, shared.astype(np.float32))
+    return ToxicityModel(*classes, *firsts, both_pairs.astype(np.float32), both_firsts, shared.astype(np.float32), whole)
 
 
 def _differs(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
@@ -191,9 +266,9 @@ def _rated(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(SEPARATORS, STEM)
+        expressions = Expressions(shared.value.whole)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(shared.value.ratios(batch["text"], hasher))], ["kept", "ratio"])
+            yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(shared.value.ratios(batch["text"], expressions))], ["kept", "ratio"])
 
     return with_results(rows, run, ratio="double")
 

@@ -92,6 +92,20 @@ def test_toxic_words_in_held_out_texts(spark):
     assert toxicity.score(docs, toxicity.fit(docs, labels.limit(0)), ["doc_id"]).count() == 600
 
 
+def test_toxic_words_in_other_scripts_and_beside_words_that_begin_alike(spark):
+    rnd = random.Random(7)
+    han, join = [chr(c) for c in range(0x4E00, 0x4E28)], "".join
+    plain = [f"{a}{b}" for a in "river stone cloud light paper".split() for b in "abcdefgh"]
+    toxic = [int(rnd.random() < 0.3) for _ in range(900)]
+    spaced = lambda t: prose(rnd, plain + (["bloodsucker"] * 3 if t else ["bloodstream"] * 3), 60)
+    unspaced = lambda t: join(rnd.choice(han + ["\u6df7\u86cb" if t else "\u6df7\u4e00\u86cb"] * 3) for _ in range(60))
+    docs = table(spark, [(spaced, unspaced)[i % 2](t) for i, t in enumerate(toxic)]).drop("score")
+    labels = spark.createDataFrame([(i, t) for i, t in enumerate(toxic) if i < 700], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels), ["doc_id"]).collect()}
+    for script in (0, 1):
+        assert np.mean([(scores[i] >= 0.5) == toxic[i] for i in range(700 + script, 900, 2)]) > 0.9
+
+
 def test_context_limits_against_each_length(spark, tmp_path):
     import base64
 
