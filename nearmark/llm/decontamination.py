@@ -92,8 +92,9 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, radius: in
         holders = texts.join(_sent(windows.select("doc").distinct()), "doc", "left_semi").select("doc", _words("text").alias("all"))
         inside = F.greatest(F.lit(0), F.least("start", F.size("all") - F.col("n")))
         cut = holders.join(_sent(windows), "doc").withColumn("start", inside).select("doc", "n", "start", F.slice("all", F.col("start") + 1, F.col("n")).alias("words"))
+        cut = cut.withColumn("held", F.size("words"))  # fewer than the item's n in a shorter document
         cut = materialize(cut.withColumn("copy", F.xxhash64("words")).dropDuplicates(["doc", "n", "start", "copy"]), "cut")  # copy tells apart rows that repeat a key
-        window = ["doc", "n", "start", "copy"]
+        window = ["doc", "n", "start", "copy", "held"]
 
         of_items = fingerprints(known, ["item", "n"]).withColumnRenamed("fingerprint", "other")
         block_of = lambda table, name: table.withColumn("block", F.explode(_blocks(name, radius)))
@@ -104,7 +105,7 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, radius: in
         window_weights = weigh(cut.select(*window, _shingles("words").alias("shingles")), window, "weight")
         both = near.join(window_weights, window).join(weigh(known, ["item"], "item_weight"), ["item", "shingle"])
         overlap = both.groupBy(*window, "item").agg(F.sum(F.least("weight", "item_weight")).alias("overlap"))
-        rated = overlap.withColumn("similarity", F.col("overlap") / (2 * (F.col("n") - (SHINGLE - 1)) - F.col("overlap")))
-        best = rated.where(F.col("similarity") >= least).groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n")).alias("best"))
-        result = best.select(F.col("doc").alias(key), F.col("item").alias(item_key), (-F.col("best.back")).alias("first_word"), F.col("best.n").alias("n_words"), "best.similarity")
+        rated = overlap.withColumn("similarity", F.col("overlap") / (F.col("held") + F.col("n") - 2 * (SHINGLE - 1) - F.col("overlap")))
+        best = rated.where(F.col("similarity") >= least).groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "held")).alias("best"))
+        result = best.select(F.col("doc").alias(key), F.col("item").alias(item_key), (-F.col("best.back")).alias("first_word"), F.col("best.held").alias("n_words"), "best.similarity")
         return materialize(result, "leaks", keep=True)

@@ -73,6 +73,13 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_a_document_shorter_than_the_item_is_rated_by_its_own_length(spark):
+    item = words(random.Random(8), 59)
+    docs = spark.createDataFrame([(1, " ".join(item[:52])), (2, " ".join(item[:40]))], "doc_id long, text string")
+    found = find_items(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.first_word, r.n_words, r.similarity) for r in found] == [(1, 0, 52, pytest.approx(48 / 55))]
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = {"a": 10, "b": 500, "c": 300, "d": 0, None: 190}
     rows = {r.source: r for r in targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()}
