@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearmark.llm import decontamination, language, lm_scoring, mixing, ngram_join, quality_classifier, quality_rules, token_counts, toxicity, warc
+from nearmark.llm import decontamination, language, lm_scoring, mixing, ngram_join, quality_classifier, quality_rules, resampling, sharding, token_counts, toxicity, warc
 from nearmark.llm.sampling import fold
 from nearmark.session import fresh_output_path
+from nearmark.sources.extracts import spread
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +101,18 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents hold, word for word or nearly so."""
     return decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn by it."""
+    docs = spread(table(spark, folder, "documents"))
+    drawn = resampling.resample(docs, table(spark, folder, "benchmark"), percent=5, least_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among eight, and among nine, with the size and checksum of its text."""
+    text = F.coalesce("text", F.lit(""))
+    keep = ["doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")]
+    sharded = sharding.assign_shards(table(spark, folder, "documents"), 8, keep)
+    return sharded.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
