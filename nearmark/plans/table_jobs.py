@@ -23,7 +23,7 @@ from nearmark.operators.cleaning import distinct_records, fill_blanks
 from nearmark.operators.keys import count_keys
 from nearmark.operators.materialize import temporary_tables
 from nearmark.plans import cross_compare as cross
-from nearmark.plans import file_jobs
+from nearmark.plans import changes, file_jobs, in_force, neighbours
 from nearmark.plans import quality, site_groups, versions
 from nearmark.plans import self_compare as selfc
 from nearmark.plans import survey_compare as survey
@@ -183,6 +183,30 @@ def nearest_anchor_per_record(spark: SparkSession, folder: str) -> DataFrame:
     return cross.nearest_anchors(_cross(spark, folder))
 
 
+def _sites_and_anchors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(csv_fields(_lines(spark, folder, name), CURRENT) for name in ("unit_lines", "anchor_lines"))
+
+
+def nearest_three_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """The three nearest anchor positions of each equipment position, however far away."""
+    return neighbours.nearest_anchor_positions(*_sites_and_anchors(spark, folder), k=3)
+
+
+def near_position_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment and anchor positions less than 200 m apart, with the records at each."""
+    return neighbours.near_position_pairs(*_sites_and_anchors(spark, folder))
+
+
+def extract_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the current extract added, removed and changed since the older one, by six-field key."""
+    return changes.changed_keys(_lines(spark, folder, "legacy_unit_lines"), _lines(spark, folder, "unit_lines"))
+
+
+def ids_in_two_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Serial numbers and cell ids in service at two facilities at the same time, and when."""
+    return in_force.ids_at_two_facilities(csv_fields(_lines(spark, folder, "unit_lines"), CURRENT, keep=("line",)))
+
+
 def moved_unit_records(spark: SparkSession, folder: str) -> DataFrame:
     """Equipment records whose versions lie at different positions, with the distance moved."""
     return versions.moved_records(csv_fields(_lines(spark, folder, "unit_lines"), CURRENT))
@@ -225,6 +249,12 @@ def unit_survey_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return survey.unit_errors(units, _table(spark, folder, "survey_points"), _table(spark, folder, "survey_targets"))
 
 
+def survey_record_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Each survey point beside the equipment record that was in force when it was taken."""
+    units = csv_fields(_lines(spark, folder, "unit_lines"), CURRENT, keep=("line",))
+    return in_force.record_when_surveyed(units, _table(spark, folder, "survey_points"), _table(spark, folder, "survey_targets"))
+
+
 def survey_point_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per six-field key: survey points in the band and the flag."""
     out = survey.survey_key_flags(_lines(spark, folder, "unit_lines"), _table(spark, folder, "survey_points"))
