@@ -133,15 +133,16 @@ def _batch(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
 
 
-def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", weights: Sequence[float] = (5, 2, 1), most: int = 3) -> DataFrame:
+def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", weights: Sequence[float] = (5, 2, 1), most: int = 3, draw: str | None = None) -> DataFrame:
     """How often the mix takes each row of ``docs``: key, source, size, source_size, target, copies, taken.
 
     ``size`` counts words (0 for a null text), and ``taken`` is copies * size.
     A null source is a source of its own.  The outcome depends on the rows
-    alone, not on how they are partitioned.
+    alone, not on how they are partitioned: chance comes from the column ``draw``, the key by default.
+    Rows that repeat it are taken or left on their own.
     """
     with temporary_tables(docs.sparkSession):
-        sized = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size")), "sizes")
+        sized = materialize(docs.select(F.col(key).alias("key"), F.col(draw or key).alias("draw"), F.col(source).alias("source"), word_count(text).alias("size")), "sizes")
         sources = materialize(
             targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")), weights, most)
             .withColumn("source_no", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
@@ -151,10 +152,10 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
         shape = sources.agg(F.count("*").alias("n"), F.max("n_docs").alias("largest")).first()
         sent = F.broadcast(sources) if shape["n"] <= BROADCAST_SOURCES else sources
         ratio = F.col("ratio")
-        ticket = F.xxhash64("key", "size", "source_no")
+        ticket = F.xxhash64("draw", "size", "source_no")
         rows = sized.join(sent.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
             "key", "source_no", "size", ticket.alias("ticket"),
-            F.pmod(F.xxhash64("key", "size", F.lit("block")), F.ceil(F.col("n_docs") / BLOCK_ROWS)).alias("block"),
+            F.pmod(F.xxhash64("draw", "size", F.lit("block")), F.ceil(F.col("n_docs") / BLOCK_ROWS)).alias("block"),
             (ratio - F.floor(ratio)).alias("share"), F.lit(None).cast("int").alias("extra"),
         )
         schema = ROW.format(key=rows.schema["key"].dataType.simpleString())
