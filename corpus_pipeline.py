@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from nearmark.llm import decontamination, mixing, ngram_join, quality_classifier, quality_rules
 from nearmark.llm.queries import quality_model, table
-from nearmark.operators.materialize import materialize
+from nearmark.llm.rows import flagged, numbered, with_value
+from nearmark.operators.materialize import materialize, temporary_tables
 
 #: Documents that score lower are dropped.
 LEAST_QUALITY = 0.3
@@ -29,30 +30,27 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all documents without an id.
-
-    Of rows that repeat an id one stays.
-    """
-    groups = materialize(ngram_join.similar_groups(docs), "groups")
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(once)
+    """One document of each group of near copies: that with the smallest id, or the first row where ids are equal or missing."""
+    rows = numbered(docs)
+    with temporary_tables(spark):
+        texts = rows.select(F.col("doc.doc_id").alias("key"), F.col("doc.text").alias("text"), "row")
+        copies = materialize(ngram_join.similar_rows(texts).where("first.row <> row").select("row"), "copies", keep=True)
+    return with_value(rows, flagged(copies)).where("value = 0").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = materialize(decontamination.find_items(docs, table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item.  Each row is judged by its own text, whatever its id."""
+    rows = numbered(docs)
+    leaks = decontamination.find_items(rows.select("row", F.col("doc.text").alias("text")), table(spark, folder, "benchmark"), key="row")
+    return with_value(rows, flagged(leaks.select("row").distinct())).where("value = 0").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with how often: mix_copies.  Documents without an id aren't taken."""
-    taken = mixing.mix(docs).where("copies > 0").select("doc_id", F.col("copies").alias("mix_copies"))
-    return docs.drop("mix_copies").join(taken, "doc_id")
+    """The documents that the mix takes, with how often: mix_copies."""
+    rows = numbered(docs)
+    mixed = mixing.mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), key="row", draw="doc_id")
+    taken = with_value(rows, mixed.select("row", F.col("copies").cast("tinyint").alias("value"))).where("value > 0")
+    return taken.select(*(F.col(f"doc.`{name}`") for name in docs.columns if name != "mix_copies"), F.col("value").cast("long").alias("mix_copies"))
 
 
 STAGES = [
@@ -67,6 +65,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table, writing each stage's result before the next reads it."""
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+    with temporary_tables(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"), keep=stage is STAGES[-1][1])
     return docs
