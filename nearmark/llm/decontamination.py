@@ -76,36 +76,42 @@ def _blocks(fingerprint: str, radius: int) -> Column:
 def find_items(docs: DataFrame, items: DataFrame, least: float = 0.8, radius: int = RADIUS, key: str = "doc_id", item_key: str = "item_id", text: str = "text", item_text: str = "text") -> DataFrame:
     """The items that documents hold: key, item key, first_word, n_words, similarity.
 
-    One row for each document and item, with the most similar window.  Items and
+    One row for each document and item id, with the most similar window.  Items that share an id are looked for one by one.  Items and
     documents with fewer than five words, without a text or without a key aren't matched.
     """
     with temporary_tables(docs.sparkSession):
         texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
-        known = items.select(F.col(item_key).alias("item"), _words(item_text).alias("words")).where(f"item is not null and size(words) >= {SHINGLE}").distinct()
-        known = materialize(known.withColumn("n", F.size("words")).withColumn("shingles", _shingles("words")), "items")
+        known = items.select(F.col(item_key).alias("item_id"), _words(item_text).alias("words")).where(f"item_id is not null and size(words) >= {SHINGLE}").distinct()
+        known = known.withColumn("n", F.size("words")).withColumn("shingles", _shingles("words"))
+        known = materialize(known.withColumn("item", F.monotonically_increasing_id()), "items")  # ids may repeat
         item_shingles = known.select("n", F.posexplode("shingles").alias("at", "shingle")).distinct()
 
         found = texts.select("doc", F.posexplode(_shingles(_words("text"))).alias("place", "shingle"))
-        windows = found.join(_sent(item_shingles), "shingle").select("doc", "n", (F.col("place") - F.col("at")).alias("start")).distinct()
-        windows = materialize(windows, "windows")
+        placed = found.join(_sent(item_shingles), "shingle").groupBy("doc", "n", (F.col("place") - F.col("at")).alias("start"))
+        windows = materialize(placed.agg(F.collect_set(F.struct("at", "shingle")).alias("placed")), "windows")  # at most one for each shingle of an item
 
         holders = texts.join(_sent(windows.select("doc").distinct()), "doc", "left_semi").select("doc", _words("text").alias("all"))
-        inside = F.greatest(F.lit(0), F.least("start", F.size("all") - F.col("n")))
-        cut = holders.join(_sent(windows), "doc").withColumn("start", inside).select("doc", "n", "start", F.slice("all", F.col("start") + 1, F.col("n")).alias("words"))
+        first = F.greatest(F.lit(0), F.least("start", F.size("all") - F.col("n")))
+        cut = holders.join(_sent(windows), "doc").withColumn("first", first).select("doc", "n", "start", "first", "placed", F.slice("all", F.col("first") + 1, F.col("n")).alias("words"))
         cut = cut.withColumn("held", F.size("words"))  # fewer than the item's n in a shorter document
         cut = materialize(cut.withColumn("copy", F.xxhash64("words")).dropDuplicates(["doc", "n", "start", "copy"]), "cut")  # copy tells apart rows that repeat a key
-        window = ["doc", "n", "start", "copy", "held"]
+        window = ["doc", "n", "start", "first", "copy", "held"]
 
+        # An item can only be in a window that one of its own shingles has placed, so that shingle is part of the key.
         of_items = fingerprints(known, ["item", "n"]).withColumnRenamed("fingerprint", "other")
         block_of = lambda table, name: table.withColumn("block", F.explode(_blocks(name, radius)))
-        near = block_of(fingerprints(cut, window), "fingerprint").join(block_of(of_items, "other"), ["n", "block"])
+        owners = known.select("item", F.posexplode("shingles").alias("at", "shingle")).join(block_of(of_items, "other"), "item")
+        placings = cut.select(*window, F.explode("placed").alias("by")).select(*window, "by.at", "by.shingle")
+        near = placings.join(block_of(fingerprints(cut, window), "fingerprint"), window).join(owners, ["n", "at", "shingle", "block"])
         near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius).select(*window, "item").distinct()
+        near = materialize(near, "compared")
 
         weigh = lambda table, keys, name: table.select(*keys, F.explode("shingles").alias("shingle")).groupBy(*keys, "shingle").agg(F.count("*").alias(name))
         window_weights = weigh(cut.select(*window, _shingles("words").alias("shingles")), window, "weight")
         both = near.join(window_weights, window).join(weigh(known, ["item"], "item_weight"), ["item", "shingle"])
         overlap = both.groupBy(*window, "item").agg(F.sum(F.least("weight", "item_weight")).alias("overlap"))
         rated = overlap.withColumn("similarity", F.col("overlap") / (F.col("held") + F.col("n") - 2 * (SHINGLE - 1) - F.col("overlap")))
-        best = rated.where(F.col("similarity") >= least).groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "held")).alias("best"))
-        result = best.select(F.col("doc").alias(key), F.col("item").alias(item_key), (-F.col("best.back")).alias("first_word"), F.col("best.held").alias("n_words"), "best.similarity")
+        rated = rated.where(F.col("similarity") >= least).join(known.select("item", "item_id"), "item")
+        best = rated.groupBy("doc", "item_id").agg(F.max(F.struct("similarity", (-F.col("first")).alias("back"), "held")).alias("best"))
+        result = best.select(F.col("doc").alias(key), F.col("item_id").alias(item_key), (-F.col("best.back")).alias("first_word"), F.col("best.held").alias("n_words"), "best.similarity")
         return materialize(result, "leaks", keep=True)

@@ -3,29 +3,43 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: How GPT-2 cuts text into pieces before merging byte pairs.
-PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How GPT-2 cuts text into pieces before merging byte pairs.  White space at the end is matched first, without going back over it.
+PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+#: Stretches of white space that are encoded by themselves, as the pattern would have to go back over all of one.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 @cache
-def _encoding(vocabulary: bytes, pieces: str) -> tiktoken.Encoding:
+def _encoding(vocabulary: bytes, pieces: str):
+    import tiktoken  # only where tokens are counted
+
     ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in vocabulary.splitlines() if line.strip())}
     return tiktoken.Encoding("corpus", pat_str=pieces, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_count(encoding, text: str) -> int:
+    """The length of the encoded text.  A long white space is a piece of its own, without its last character if a word follows."""
+    total = at = 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : space.start()])) + len(encoding.encode_ordinary(text[space.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def length_histogram(docs: DataFrame, vocabulary: str, pieces: str = PIECES, text: str = "text") -> DataFrame:
     """Documents per encoded length: n_tokens, n_docs.  A null text has no token.
 
     ``vocabulary`` is a file on the driver with a base64 token and its rank on
-    each line; its content travels with the tasks.
+    each line; its content travels with the tasks.  ``pieces`` must cut white space as the default does.
     """
     with open(vocabulary, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -33,7 +47,7 @@ def length_histogram(docs: DataFrame, vocabulary: str, pieces: str = PIECES, tex
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value, pieces)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(value.as_py() or "")) for value in batch.column(0)]
+            lengths = [token_count(encoding, value.as_py() or "") for value in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
 
     return docs.select(text).mapInArrow(count, "n_tokens long").groupBy("n_tokens").agg(F.count("*").alias("n_docs"))

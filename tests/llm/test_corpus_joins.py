@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from nearmark.operators.components import components
+from nearmark.llm import decontamination
 from nearmark.llm.decontamination import find_items
 from nearmark.llm.mixing import mix, targets
 from nearmark.llm.ngram_join import similar_groups
@@ -73,6 +74,27 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_only_items_that_placed_a_window_are_compared_with_it(spark, monkeypatch):
+    """Thousands of items have the same length and the same first words; two texts share one id."""
+    rnd, counts = random.Random(10), {}
+    start = words(rnd, 7)
+    items = [start + words(rnd, 38) for _ in range(3000)]
+    docs = [words(rnd, 60) + items[i] + words(rnd, 60) for i in range(40)] + [words(rnd, 60) + start + words(rnd, 80) for _ in range(40)]
+    write = decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda df, name, **kw: counts.setdefault(name, write(df, name, **kw)) if name != "compared" else counted(df))
+
+    def counted(df):
+        table = write(df, "compared")
+        counts["pairs"] = table.count()
+        return table
+
+    rows = [(i, " ".join(d)) for i, d in enumerate(docs)]
+    known = [(0 if i == 1 else i, " ".join(item)) for i, item in enumerate(items)]
+    found = find_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(known, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 0 if i == 1 else i) for i in range(40)}
+    assert counts["pairs"] < 0.05 * 80 * 3000
+
+
 def test_a_document_shorter_than_the_item_is_rated_by_its_own_length(spark):
     item = words(random.Random(8), 59)
     docs = spark.createDataFrame([(1, " ".join(item[:52])), (2, " ".join(item[:40]))], "doc_id long, text string")

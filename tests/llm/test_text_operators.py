@@ -119,6 +119,22 @@ def test_context_limits_against_each_length(spark, tmp_path):
         assert r.quantile == pytest.approx(np.mean([n <= r.n_tokens for n in lengths]))
 
 
+def test_white_space_of_any_length_is_counted(spark, tmp_path, monkeypatch):
+    import base64
+
+    merges = [b"  ", b"    ", b" a", b"ab", b" ab", b"\n ", b"\xc2\xa0"]
+    tokens = [bytes([i]) for i in range(256)] + merges
+    vocabulary = b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens))
+    encoding = token_counts._encoding(vocabulary, token_counts.PIECES)
+    usual = token_counts._encoding(vocabulary, token_counts.PIECES.replace(r"\s++$|", ""))
+    assert token_counts.token_count(encoding, "ab" + " " * 3_000_000 + "ab") == 1 + 749_999 + 2 + 1
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("1000", "3")))
+    rnd = random.Random(11)
+    for _ in range(5000):
+        text = "".join(rnd.choices("ab1.  \n\t\xa0\x1c", k=rnd.randint(0, 25)))
+        assert token_counts.token_count(encoding, text) == len(usual.encode_ordinary(text))
+
+
 def test_fluent_texts_score_above_shuffled_ones(spark):
     rnd = random.Random(5)
     sentence = lambda: f"the {rnd.choice(['cat', 'dog', 'cow'])} sat on a {rnd.choice(['mat', 'log', 'box'])} and then it slept"
