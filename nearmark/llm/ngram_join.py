@@ -35,9 +35,10 @@ SEGMENTS = 32
 #: N-grams are counted roughly by the first 18 bits of their hash; those of counters this much above the average count as frequent without being counted exactly.
 COUNTER_BITS = 18
 FREQUENT = 10_000
-#: N-grams that are counted in one group, and that a task holds before it sends them.
+#: N-grams that are counted in one group.  A task holds some for each group before it sends them, within these bounds.
 GROUP_GRAMS = 8_000_000
-HELD_GRAMS = 4_000_000
+HELD_FOR_GROUP = 2_000
+HELD_GRAMS = (500_000, 4_000_000)
 
 
 def gram_sets(column: pa.Array, size: int, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -96,7 +97,7 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _group_bits(grams: int) -> int:
-    return max(5, (grams // GROUP_GRAMS).bit_length())
+    return max(7, (grams // GROUP_GRAMS).bit_length())
 
 
 def _packed(rows: np.ndarray, sets: list[np.ndarray], counts: np.ndarray, limit: float, bits: int) -> pa.RecordBatch:
@@ -105,12 +106,11 @@ def _packed(rows: np.ndarray, sets: list[np.ndarray], counts: np.ndarray, limit:
     A group holds the next 32 bits of each hash and its document's number less ``base``, in as few bytes as these need.
     Frequent n-grams are kept whole, in groups of their own that each come from few documents.
     """
-    grams, owners = np.concatenate(sets), np.repeat(rows, [len(s) for s in sets])
-    order = np.argsort(grams)
-    grams, owners = grams[order], owners[order]
     base = int(rows.min())
     kind = np.min_scalar_type(int(rows.max()) - base)
-    owners = (owners - base).astype(kind)
+    grams, owners = np.concatenate(sets), np.repeat((rows - base).astype(kind), [len(s) for s in sets])
+    order = np.argsort(grams)
+    grams, owners = grams[order], owners[order]
     frequent = counts[(grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)] > limit
     rare, rare_owners = grams[~frequent], owners[~frequent]
     cuts = np.searchsorted(rare, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
@@ -133,13 +133,14 @@ def shared_grams(texts: DataFrame, counts: np.ndarray, size: int) -> DataFrame:
     """
     bits = _group_bits(int(counts.sum()))
     limit = 4 * float(counts.mean()) + FREQUENT
+    most = min(max(HELD_FOR_GROUP << bits, HELD_GRAMS[0]), HELD_GRAMS[1])
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, rows, sets, held = WordHasher(), [], [], 0
         for batch in batches:
             for row, grams in zip(batch["row"].to_pylist(), gram_sets(batch["text"], size, hasher)):
-                if rows and (held > HELD_GRAMS or row >> 33 != rows[0] >> 33):
+                if rows and (held > most or row >> 33 != rows[0] >> 33):
                     yield _packed(np.array(rows), sets, shared.value, limit, bits)
                     rows, sets, held = [], [], 0
                 rows.append(row)
