@@ -79,3 +79,13 @@ def best_row_per_key(rows: DataFrame, keys: list[str] | tuple[str, ...], by: str
         F.max(by).alias(by),
         F.max_by(F.col(pick), F.struct(F.col(by), F.col(pick))).alias(pick),
     )
+
+
+def join_large_keys(rows: DataFrame, found: DataFrame, by: list[str], parts: int = 32) -> DataFrame:
+    """Inner join of ``rows`` to ``found``, where one key may hold any share of ``rows``.
+
+    The rows of a key are dealt into ``parts``.  ``found`` is copied only to the parts that a
+    key has, so keys with few rows cost no more than in a plain join.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)))
+    return dealt.join(dealt.select(*by, "_part").distinct().join(found, by), [*by, "_part"]).drop("_part")

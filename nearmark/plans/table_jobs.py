@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from nearmark.layout import CURRENT, K6, K7, LEGACY, PROJECTED_CURRENT, PROJECTED_LEGACY
 from nearmark.operators.cleaning import distinct_records, fill_blanks
+from nearmark.operators.density import dense_areas
 from nearmark.operators.keys import count_keys
 from nearmark.operators.materialize import temporary_tables
 from nearmark.plans import cross_compare as cross
@@ -266,6 +267,11 @@ def survey_point_hits(spark: SparkSession, folder: str) -> DataFrame:
     return survey.survey_hit_pairs(_lines(spark, folder, "unit_lines"), _table(spark, folder, "survey_points"))
 
 
+def dense_survey_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """The areas that surveys cover densely, and the points in each."""
+    return dense_areas(_table(spark, folder, "survey_points"))
+
+
 # ------------------------------------------------------ reading and quality
 
 def scan_delimited_units(spark: SparkSession, folder: str) -> DataFrame:
