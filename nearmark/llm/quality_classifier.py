@@ -6,6 +6,9 @@ non-negative unbiased risk of positive-unlabelled learning.  With the class
 prior p, the risk is p * E[loss(positive as 1)] plus
 E[loss(unlabelled as 0)] - p * E[loss(positive as 0)], where the difference,
 an estimate of the risk on negatives, isn't allowed below zero.
+
+A bounded sample gives a first classifier.  The slope of the risk on unlabelled text is then
+summed over all documents, and the classifier moves until it fits them as it did its sample.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearmark.llm.arrays import WordHasher, text_chunks, window_hashes, with_results
+from nearmark.llm.arrays import WordHasher, table_sum, text_chunks, window_hashes, with_results
 from nearmark.llm.sampling import sample_rows
 
 #: Bytes by class; all other ASCII bytes are the class before the last, bytes of other characters the last.
@@ -88,12 +91,48 @@ def fit_profiles(positive: np.ndarray, unlabelled: np.ndarray, prior: float, ste
     return QualityModel(w[:-1] / scale, float(w[-1] - (w[:-1] * mean / scale).sum()))
 
 
+def unlabelled_slope(texts: DataFrame, weights: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and curvature, by weights of scaled features, of the mean loss of all ``texts`` (``text``) taken as bad."""
+    size = N_FEATURES + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        hasher, classes = WordHasher(), _class_table()
+        total = np.zeros(1 + size + size**2)
+        for batch in batches:
+            for part in profiles(batch["text"], hasher, classes):
+                x = np.column_stack(((part - mean) / scale, np.ones(len(part))))
+                likely = _sigmoid(x @ weights)
+                total += np.concatenate(([len(x)], likely @ x, ((x.T * (likely * (1 - likely))) @ x).ravel()))
+        return total
+
+    total = table_sum(texts.select("text"), count)
+    means = total[1:] / max(total[0], 1)
+    return means[:size], means[size:].reshape(size, size)
+
+
+def refine(model: QualityModel, texts: DataFrame, unlabelled: np.ndarray, steps: int = 1, damping: float = 0.1) -> QualityModel:
+    """Fit to all ``texts`` a model that was fitted to a sample of them.
+
+    The fit to the sample ended at some slope of the unlabelled risk.  Damped Newton steps, each of
+    which reads all texts once, lead to where the slope over all texts is the same.  If the
+    sample holds all texts, nothing changes, so the care against overfitting carries over.
+    """
+    mean, scale = unlabelled.mean(0, np.float64), unlabelled.std(0, dtype=np.float64) + 1e-2
+    w = np.append(model.weights * scale, model.bias + model.weights @ mean)
+    u = np.column_stack(((unlabelled - mean) / scale, np.ones(len(unlabelled))))
+    goal = _sigmoid(u @ w) @ u / len(u)
+    for _ in range(steps):
+        slope, curvature = unlabelled_slope(texts, w, mean, scale)
+        w = np.round(w - np.linalg.solve(curvature + damping * np.eye(len(w)), slope - goal), 6)  # sums differ in their last digits with the order of their parts
+    return QualityModel(w[:-1] / scale, float(w[-1] - (w[:-1] * mean / scale).sum()))
+
+
 def fit(docs: DataFrame, trusted: DataFrame, prior: float, key: str = "doc_id", text: str = "text", max_rows: int = 12_000) -> QualityModel:
-    """Learn from at most ``max_rows`` trusted documents and as many unlabelled ones.
+    """Learn from at most ``max_rows`` trusted documents and all of ``docs``, which count as unlabelled.
 
-    ``trusted`` names the trusted documents in its first column.  The
-    unlabelled ones are drawn from all of ``docs``, trusted or not.  ``prior``
-    is the estimated share of good documents there, kept within 0.01 and 0.99.
+    ``trusted`` names the trusted documents in its first column.  ``prior`` is the estimated
+    share of good documents in ``docs``, kept within 0.01 and 0.99.  The first classifier comes from as
+    many unlabelled documents as trusted ones at most.  A null text counts as empty.
     """
     ids = sample_rows(trusted.select(F.col(trusted.columns[0]).alias("id")).where("id is not null").distinct(), "id", max_rows)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -111,7 +150,9 @@ def fit(docs: DataFrame, trusted: DataFrame, prior: float, key: str = "doc_id",
     rows = np.frombuffer(b"".join(drawn["profile"].to_pylist()), np.float32).reshape(-1, N_FEATURES)
     order = np.lexsort((*rows[:, -3:].T, rows[:, 0], role))  # the same sums whatever order the rows came in
     role, rows = role[order], rows[order]
-    return fit_profiles(rows[role == 1], rows[role == 0], float(np.clip(prior, 0.01, 0.99)))
+    positive, unlabelled, prior = rows[role == 1], rows[role == 0], float(np.clip(prior, 0.01, 0.99))
+    first = fit_profiles(positive, unlabelled, prior)
+    return refine(first, texts, unlabelled) if len(positive) and len(unlabelled) else first
 
 
 def score(docs: DataFrame, model: QualityModel, keep: list[str | Column], text: str = "text") -> DataFrame:

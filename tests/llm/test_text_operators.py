@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nearmark.llm import language, lm_scoring, quality_classifier, quality_rules, token_counts, toxicity, warc
@@ -78,6 +79,27 @@ def test_quality_learned_without_bad_examples(spark):
     assert quality_classifier.fit(docs.limit(0), trusted.limit(0), 0.7).bias > 0
 
 
+def test_quality_risk_is_that_of_all_documents(spark):
+    rnd = random.Random(4)
+    texts = [prose(rnd, ["lorem", "IPSUM", "4711", "a|b", "é"], rnd.randrange(1, 90)) for _ in range(60)] + ODD
+    docs, hasher = table(spark, texts).select("text").repartition(5), WordHasher()
+    x = np.concatenate(list(quality_classifier.profiles(pa.array(texts), hasher, quality_classifier._class_table())))
+    mean, scale = x.mean(0, np.float64), x.std(0, dtype=np.float64) + 0.01
+    scaled = np.column_stack(((x - mean) / scale, np.ones(len(x))))
+    weights = np.random.default_rng(1).normal(size=scaled.shape[1]) / 10
+    likely = 1 / (1 + np.exp(-scaled @ weights))
+    slope, curvature = quality_classifier.unlabelled_slope(docs, weights, mean, scale)
+    assert np.allclose(slope, (likely[:, None] * scaled).mean(0))
+    assert np.allclose(curvature, np.einsum("n,ni,nj->ij", likely * (1 - likely), scaled, scaled) / len(x))
+
+    first = quality_classifier.QualityModel(weights[:-1] / scale, 0.2)
+    same = quality_classifier.refine(first, docs, x)
+    assert np.allclose(same.weights * scale, first.weights * scale, atol=1e-5)
+    moved = quality_classifier.refine(first, docs, x[:40], steps=30)
+    share = lambda model, rows: (1 / (1 + np.exp(-rows @ model.weights - model.bias))).mean()
+    assert share(moved, x) == pytest.approx(share(first, x[:40]), abs=1e-3)  # as many documents look good as in the sample
+
+
 def test_toxic_words_in_held_out_texts(spark):
     rnd = random.Random(4)
     words = [f"{a}{b}" for a in "river stone cloud light paper".split() for b in "abcdefgh"]
