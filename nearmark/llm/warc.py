@@ -46,31 +46,40 @@ def _record(page_id: object, url: str | None, payload: bytes, first: object, dat
     return gzip.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n", 1, mtime=0)
 
 
-def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html", least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", per_file: int = 10_000) -> None:
+def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html", least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", file_bytes: int = 32 << 20) -> None:
     """Write one record for each row to gzip-compressed WARC files in the new folder ``path``.
 
     Of the pages with the same payload of at least ``least_bytes`` bytes, the one
     with the smallest key is written as a response; the others refer to it and
-    leave the payload out.  A null page has an empty payload.
+    leave the payload out.  A null page has an empty payload.  A file ends with the record
+    that brings it to ``file_bytes``.  Rows that share a key are all written.
     """
     payload = F.coalesce(F.encode(html, "UTF-8"), F.lit(b""))
     rows = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), payload.alias("payload")).withColumn("same", F.sha1("payload"))
     firsts = rows.where(F.length("payload") >= least_bytes).groupBy("same").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     repeated = firsts.where("n > 1").select("same", "first")
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def archive(members: list[bytes]) -> pa.RecordBatch:
+            if members[-1][-1]:  # of a record of 16 MB or more; an empty member after it ends in a zero byte again
+                members.append(gzip.compress(b"", mtime=0))
+            members[-1] = members[-1][:-1]
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["archive"])
+
+        members, size = [], 0
         for batch in batches:
-            data = []
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                member = _record(*row, date)
-                if member[-1]:  # of a record of 16 MB or more; an empty member after it ends in a zero byte again
-                    member += gzip.compress(b"", mtime=0)
-                data.append(member[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(data, pa.binary())], ["member"])
-
-    # The text writer puts raw bytes after one another, with the line separator in place of each member's last zero byte.
-    written = rows.join(repeated, "same", "left").select("page_id", "url", "payload", "first").mapInArrow(members, "member binary")
-    written.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(path)
+            for row in zip(*batch.columns):
+                members.append(_record(*(value.as_py() for value in row), date))
+                size += len(members[-1])
+                if size >= file_bytes:
+                    yield archive(members)
+                    members, size = [], 0
+        if members:
+            yield archive(members)
+
+    # The text writer puts each archive's raw bytes into a file of its own, with the line separator in place of the last zero byte.
+    written = rows.join(repeated, "same", "left").select("page_id", "url", "payload", "first").mapInArrow(archives, "archive binary")
+    written.select(F.col("archive").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
 
 
 def _plain(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | str:

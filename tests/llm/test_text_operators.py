@@ -208,3 +208,16 @@ def test_records_behind_damage_are_recovered(packed):
     start = 4 + len(members[0]) + len(members[1])
     assert gaps == [(0, 4), (start, len(broken)), (start + len(broken) + len(members[3]), 90)]
     assert sum(row[1] for row in found) == len(data)
+
+
+def test_archives_are_cut_by_size(spark, tmp_path):
+    rnd = random.Random(8)
+    texts = ["".join(rnd.choices("abcdefghijklmnop", k=size)) for size in [200_000] * 40 + [3_000_000, 0, 5]]
+    pages = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "w"), file_bytes=500_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "w").glob("part-*")]
+    assert len(sizes) >= 8 and sorted(sizes)[-2] < 700_000  # only the long page makes a larger file
+    read = warc.read_archives(spark, str(tmp_path / "w"))
+    found = read.select(read.fields["warc-record-id"].alias("id"), "payload", "problem").collect()
+    assert {r.id: r.payload.decode() for r in found} == {f"<urn:page:{i}>": t for i, t in enumerate(texts)}
+    assert len(found) == len(texts) and not any(r.problem for r in found)
