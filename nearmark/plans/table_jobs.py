@@ -30,7 +30,7 @@ from nearmark.plans import self_compare as selfc
 from nearmark.plans import survey_compare as survey
 from nearmark.session import fresh_output_path
 from nearmark.sources.extracts import csv_fields, read_extract_lines, split_fields, spread
-from nearmark.sources.sinks import CSV_WRITE_OPTIONS, write_csv, write_table
+from nearmark.sources.sinks import CSV_WRITE_OPTIONS, write_csv, write_extract, write_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -232,6 +232,19 @@ def latest_unit_records(spark: SparkSession, folder: str) -> DataFrame:
     return versions.latest_versions(records)
 
 
+def merged_inventory_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The current extract with the records of units that only the older one holds.
+
+    It is written as an extract to a new folder under the session's shared folder and read back from there;
+    lines of either extract that are no records are written to a new ``lines_set_aside`` folder.
+    """
+    merged, others = versions.merge_extracts(_lines(spark, folder, "unit_lines"), _lines(spark, folder, "legacy_unit_lines"))
+    write_table(others, fresh_output_path(spark, "lines_set_aside"))
+    path = fresh_output_path(spark, "merged_inventory_extract")
+    write_extract(merged, path)
+    return csv_fields(spark.read.option("lineSep", "\n").text(path), CURRENT, "value")
+
+
 def equipment_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Current and planned equipment grouped into physical sites."""
     return site_groups.group_into_sites(_lines(spark, folder, "unit_lines"), _lines(spark, folder, "anchor_lines"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearmark.functions.geo import haversine_m
-from nearmark.layout import CURRENT, Layout
+from nearmark.layout import CURRENT, LEGACY, Layout
 from nearmark.plans.points import with_degrees
 from nearmark.sources.extracts import csv_fields
 
@@ -61,3 +61,17 @@ def latest_versions(records: DataFrame) -> DataFrame:
     version = F.max(F.struct("modified_at", "line")).alias("last")
     latest = records.distinct().groupBy("record_no").agg(F.count("*").alias("n_versions"), version)
     return latest.select("record_no", "last.modified_at", "n_versions", "last.line")
+
+
+def merge_extracts(current_lines: DataFrame, legacy_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest version of every record of both extracts as fields of the current layout, and the lines that are no records.
+
+    A record of the older extract takes part only if no current record has its
+    ``unit_id``; one without a unit always does.  Fields that the current layout lacks are dropped.
+    """
+    current, current_rest = split_off_records(current_lines)
+    legacy, legacy_rest = split_off_records(legacy_lines, r"^L[0-9]{13}\z", LEGACY)
+    now = csv_fields(latest_versions(current), CURRENT)
+    known = now.select("unit_id").where("unit_id is not null").distinct()
+    only_then = csv_fields(latest_versions(legacy), LEGACY).join(known, "unit_id", "left_anti")
+    return now.unionByName(only_then.select(*CURRENT.fields)), current_rest.unionAll(legacy_rest)

@@ -36,3 +36,12 @@ def write_text_lines(df: DataFrame, path: str, columns: list[str] | None = None,
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write a table in a columnar format (parquet by default)."""
     df.write.mode(mode).format(fmt).save(path)
+
+
+def write_extract(records: DataFrame, path: str) -> None:
+    """Write records as an extract: headerless ``|``-delimited lines that read back as the same CSV fields.
+
+    A value that holds a ``|`` is put in double quotes.
+    """
+    quoted = [F.when(F.contains(F.col(c), F.lit("|")), F.concat(F.lit('"'), c, F.lit('"'))).otherwise(F.col(c)).alias(c) for c in records.columns]
+    write_text_lines(records.select(*quoted), path)

@@ -1,11 +1,13 @@
 """Moved records, legacy positions, nearest anchors, and CSV fields with odd characters.  All lines are made up for the test."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from helpers import legacy_line, make_line
+from helpers import legacy_line, make_line, rows_of
 from nearmark.layout import CURRENT, LEGACY
 from nearmark.plans import cross_compare, file_jobs, site_groups, versions
 from nearmark.sources.extracts import csv_fields, read_delimited_files
+from nearmark.sources.sinks import write_extract
 
 LON = "127:0.0/0"
 
@@ -65,3 +67,16 @@ def test_a_chain_of_near_positions_is_one_site(spark):
     chain = [f"37:0.{3 * i}/0" for i in range(12)]
     got = site_groups.group_into_sites(lines("R", chain[::2] + [chain[0], "bad"]), lines("P", chain[1::2] + ["38:0.0/0"])).collect()
     assert sorted((r.site_lat, r.n_unit_lines, r.n_anchor_lines) for r in got) == [(37.0, 7, 6)] * 13 + [(38.0, 0, 1)]
+
+
+def test_merged_extract_reads_back_as_the_same_records(spark, scratch):
+    now = [make_line(record_no="R0000000000001", unit_id="U1", note='"a|b"', remark=" x "), make_line(record_no="R0000000000002", note="5\\"), "# trailer", ""]
+    then = [legacy_line(record_no=f"L000000000000{i}", unit_id=unit, region_code="N", note=note) for i, unit, note in ((1, "U1", ""), (2, "U2", '"c|d"'), (3, "", "e"))]
+    merged, others = versions.merge_extracts(*(spark.createDataFrame([(x,) for x in lines], "line string") for lines in (now, then)))
+    write_extract(merged, str(scratch / "merged"))
+    back = csv_fields(spark.read.text(str(scratch / "merged")), CURRENT, "value")
+    assert rows_of(back) == rows_of(merged)
+    assert sorted((r.record_no[0] + r.record_no[-1], r.unit_id, r.note) for r in back.collect()) == [("L2", "U2", "c|d"), ("L3", None, "e"), ("R1", "U1", "a|b"), ("R2", None, "5\\")]
+    assert sorted(r.line for r in others.collect()) == ["", "# trailer"]
+    with pytest.raises(AnalysisException):
+        write_extract(merged, str(scratch / "merged"))
