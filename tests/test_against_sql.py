@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from nearmark.plans import table_jobs
-from nearmark.streaming import survey_stream
+from nearmark.streaming import device_tracks, survey_stream
 
 TABLES = ("unit_lines", "anchor_lines", "legacy_unit_lines", "survey_points", "survey_targets")
 SQL = table_jobs.brute_force_sql()
@@ -39,7 +39,7 @@ def folders(data_dir):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_equals_sql(spark, folders, name):
     for folder in folders:
-        job = getattr(table_jobs, name, None) or getattr(survey_stream, name)
+        job = next(getattr(module, name) for module in (table_jobs, survey_stream, device_tracks) if hasattr(module, name))
         df = job(spark, str(folder))
         rel = duck(folder).sql(SQL[name])
         assert df.columns == rel.columns
