@@ -7,11 +7,13 @@ input.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK_BYTES = 1 << 20
@@ -102,11 +104,12 @@ def window_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np
     return hashes[np.repeat(offsets[:-1], kept) + place], ends
 
 
-def table_sum(frame: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], pieces: int = 32) -> np.ndarray | None:
+def table_sum(frame: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], pieces: int = 32, in_steps: bool = False) -> np.ndarray | None:
     """The sum of the equally long one-dimensional tables that ``count`` makes of each partition.
 
     The tables are cut into pieces, and each piece is added up as its parts
-    stream in, so no task holds more than one table.  None for a frame without partitions.
+    stream in, so no task holds more than one table.  ``in_steps`` adds up groups of
+    partitions first, so that no task reads a part from each.  None for a frame without partitions.
     """
     schema = "piece int, kind string, part binary"
 
@@ -124,7 +127,11 @@ def table_sum(frame: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.n
         for i, part in sums.items():
             yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int32()), "kind": [part.dtype.str], "part": [part.tobytes()]})
 
-    rows = frame.mapInArrow(partials, schema).repartition(pieces, "piece").mapInArrow(totals, schema).collect()
+    parts = frame.mapInArrow(partials, schema)
+    if in_steps:
+        groups = math.isqrt(frame.rdd.getNumPartitions()) + 1
+        parts = parts.repartition(pieces * groups, "piece", F.spark_partition_id() % groups).mapInArrow(totals, schema)
+    rows = parts.repartition(pieces, "piece").mapInArrow(totals, schema).collect()
     parts = [np.frombuffer(row["part"], row["kind"]) for row in sorted(rows, key=lambda row: row["piece"])]
     return np.concatenate(parts) if parts else None
 

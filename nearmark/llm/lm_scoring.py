@@ -4,9 +4,13 @@ The network sees the two words before and the two after a masked one and
 predicts the word's class; the word's share of its class then gives its
 probability.  Every word of the corpus is counted, and its share comes from its
 own count.  Classes hold words of similar frequency, each about as large a part
-of the corpus.  The network's size grows with the vocabulary.  A document's
+of the corpus; the rarest words are one class.  The network's size grows with the vocabulary.  A document's
 score is its pseudo-log-likelihood, the sum of the log-probabilities of all
 its words, each one masked in turn.
+
+Only the more frequent words travel with the model, a number that grows more
+slowly than the vocabulary.  The counts of the others stay in a written table and are
+joined to the words of the documents that are scored.
 """
 
 from __future__ import annotations
@@ -26,13 +30,14 @@ HIDDEN = 16
 LEAST_IDS, LEAST_CLASSES = 1 << 12, 64  # for small vocabularies; larger ones have more
 SIDES = (-2, -1, 1, 2)
 SLOT_SHIFT = np.uint64(47)
-MASKED = 5  # one word in so many is a training target
+LISTED = 4  # words that the model lists, for each id
 BATCH = 1024
+UNIT = 1 << 24  # logarithms are added up as multiples of 1 / UNIT, so that their order doesn't matter
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words that occur more than once, sorted by hash, with the kind of each; any other word is of the last kind.
+    """The more frequent words, sorted by hash, with the kind of each; any other word is of the last kind.
 
     Words of one kind have the same class and count, and so the same
     probability in a given place.  The ``own`` most frequent words are each a
@@ -65,10 +70,15 @@ class Vocabulary:
         return kinds, ids
 
 
-def _vocabulary(words: np.ndarray, counts: np.ndarray, once: int) -> Vocabulary:
-    """From the words that occur more than once, and how many others there are."""
-    size, total = len(words) + once, counts.sum() + max(once, 1)
-    ids, n_classes = max(LEAST_IDS, round(size ** (2 / 3))), max(LEAST_CLASSES, round(size ** (1 / 3)))
+def _id_count(size: int) -> int:
+    return max(LEAST_IDS, round(size ** (2 / 3)))
+
+
+def _vocabulary(words: np.ndarray, counts: np.ndarray, others: int, times: int | None = None) -> Vocabulary:
+    """From the more frequent words, how many others there are, and how often these occur together (once each by default)."""
+    rest = max(others if times is None else times, 1)
+    size, total = len(words) + others, counts.sum() + rest
+    ids, n_classes = _id_count(size), max(LEAST_CLASSES, round(size ** (1 / 3)))
     own = min(ids // 2, len(words))
     order = np.lexsort((words, -counts))
     ranked = counts[order]
@@ -77,23 +87,31 @@ def _vocabulary(words: np.ndarray, counts: np.ndarray, once: int) -> Vocabulary:
     new[own + 1 :] = (np.diff(ranked[own:]) != 0) | (np.diff(classes[own:]) != 0)
     kinds = np.empty(len(words), np.int32)
     kinds[order] = np.cumsum(new) - 1
-    totals = np.append(np.bincount(classes, ranked, n_classes), max(once, 1))  # words that occur once are a class
-    of_kind, times = np.append(classes[new], n_classes), np.append(ranked[new], 1)
-    once_kind = np.int32(new.sum())
-    first_words, first_kinds = np.zeros(1 << 17, np.uint64), np.full(1 << 17, once_kind)
+    totals = np.append(np.bincount(classes, ranked, n_classes), rest)  # the other words are a class
+    of_kind, shares = np.append(classes[new], n_classes), np.append(ranked[new], 1)
+    other_kind = np.int32(new.sum())
+    first_words, first_kinds = np.zeros(1 << 17, np.uint64), np.full(1 << 17, other_kind)
     slots = (words[order] >> SLOT_SHIFT).astype(np.int64)
     slots, at = np.unique(slots, return_index=True)  # the first of each slot is its most frequent word
     first_words[slots], first_kinds[slots] = words[order[at]], kinds[order[at]]
     by_hash = np.argsort(words)
     end = np.array([np.iinfo(np.uint64).max], np.uint64)  # so that a search for any hash ends inside the table
     return Vocabulary(
-        np.append(words[by_hash], end), np.append(kinds[by_hash], once_kind), first_words, first_kinds,
-        of_kind, np.log(times / totals[of_kind]), totals / total, own, ids,
+        np.append(words[by_hash], end), np.append(kinds[by_hash], other_kind), first_words, first_kinds,
+        of_kind, np.log(shares / totals[of_kind]), totals / total, own, ids,
     )
 
 
-def count_words(texts: DataFrame) -> Vocabulary:
-    """Count every word of the only column on Spark, by its 64-bit hash."""
+def _band(count: str) -> Column:
+    """Counts that differ by less than a tenth share a band; 0 for words that occur once."""
+    return F.floor(8 * F.log2(count))
+
+
+def count_words(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """Count every word of the only column on Spark, by its 64-bit hash.
+
+    The second result is a written table of the words (word, n) that occur more than once and aren't in the vocabulary.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -104,23 +122,32 @@ def count_words(texts: DataFrame) -> Vocabulary:
 
     with temporary_tables(texts.sparkSession):
         counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        counted = materialize(counted, "word-counts")
-        repeated = counted.where("n > 1").toArrow()
-        once = counted.where("n = 1").count()
-    return _vocabulary(repeated["word"].to_numpy().view(np.uint64), repeated["n"].to_numpy(), once)
-
-
-def _places(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids with two places outside around each text, the places of the words among them, the words' kinds, and where each text's words begin."""
+        counted = materialize(counted.withColumn("band", _band("n")), "word-counts")
+        bands = counted.groupBy("band").agg(F.count("*").alias("words"), F.sum("n").alias("times")).orderBy(F.desc("band")).collect()
+        room, least = LISTED * _id_count(sum(b.words for b in bands)), 1 << 10
+        for band in bands:  # at most a few hundred, whatever the corpus
+            room -= band.words
+            if room < 0 or band.band == 0:
+                break
+            least = band.band
+        listed = counted.where(F.col("band") >= least).toArrow()
+        others = [b for b in bands if b.band < least]
+        rare = materialize(counted.where((F.col("band") < least) & (F.col("n") > 1)).select("word", "n"), "rare-words", keep=True)
+    vocabulary = _vocabulary(listed["word"].to_numpy().view(np.uint64), listed["n"].to_numpy(), sum(b.words for b in others), sum(b.times for b in others))
+    return vocabulary, rare
+
+
+def _places(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """Ids with two places outside around each text, the places of the words among them, the words' kinds, where each text's words begin, and the words."""
     words, starts = hasher(data, offsets)
     ids = np.full(len(words) + 4 * (len(starts) - 1), vocabulary.ids)
     at = np.arange(len(words)) + np.repeat(4 * np.arange(len(starts) - 1) + 2, np.diff(starts))
     kinds, ids[at] = vocabulary(words)
-    return ids, at, kinds, starts
+    return ids, at, kinds, starts, words
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class Network:
     """The vocabulary and the network's weights."""
 
     vocabulary: Vocabulary
@@ -149,27 +176,39 @@ class MaskedModel:
         return out
 
 
-def _start(vocabulary: Vocabulary) -> MaskedModel:
+@dataclass(frozen=True)
+class MaskedModel:
+    """What every task needs, and a written table of rarer words and their counts."""
+
+    network: Network
+    rare: DataFrame
+
+
+def _start(vocabulary: Vocabulary) -> Network:
     """Small weights that are the same in every run."""
     random, totals = np.random.default_rng(7), vocabulary.totals
-    return MaskedModel(
+    return Network(
         vocabulary,
         random.normal(0, 0.1, (len(SIDES) * (vocabulary.ids + 1), HIDDEN)).astype(np.float32), np.zeros(HIDDEN, np.float32),
         random.normal(0, 0.1, (HIDDEN, len(totals))).astype(np.float32), np.log(np.maximum(totals, 1e-6)).astype(np.float32),
     )
 
 
-def _train(model: MaskedModel, texts: Iterator[pa.Array], rate: float = 0.1) -> np.ndarray:
-    """One pass of AdaGrad over the masked words of a partition; the weights times the number of targets, then that number."""
+def _train(model: Network, texts: Iterator[pa.Array], turn: int, rounds: int, rate: float = 0.1) -> np.ndarray:
+    """AdaGrad over a partition; the weights times the number of words predicted, then that number.
+
+    Each round predicts other words: of every text, those at the places that leave the remainder ``turn``.
+    """
     weights = [np.array(w) for w in model.weights]
     squares = [np.full(w.shape, 1e-3, np.float32) for w in weights]
-    model = MaskedModel(model.vocabulary, *weights)  # shares the arrays that change below
+    model = Network(model.vocabulary, *weights)  # shares the arrays that change below
     hasher, random, seen = WordHasher(), np.random.default_rng(11), 0
     for column in texts:
         for _, _, data, offsets in text_chunks(column):
-            ids, at, kinds, _ = _places(data, offsets, hasher, model.vocabulary)
+            ids, at, kinds, starts, _ = _places(data, offsets, hasher, model.vocabulary)
             classes = model.vocabulary.classes[kinds]
-            targets = random.permutation(len(at))[: -(-len(at) // MASKED)]
+            place = np.arange(len(at)) - np.repeat(starts[:-1], np.diff(starts))
+            targets = random.permutation(np.flatnonzero(place % rounds == turn))
             seen += len(targets)
             for lo in range(0, len(targets), BATCH):
                 part = targets[lo : lo + BATCH]
@@ -191,35 +230,56 @@ def _train(model: MaskedModel, texts: Iterator[pa.Array], rate: float = 0.1) ->
 
 
 def fit(docs: DataFrame, text: str = "text", rounds: int = 2) -> MaskedModel:
-    """Train on every document: each partition trains a copy of the network, and each round ends with their weighted mean."""
+    """Train on every word of every document, each in one of the rounds.
+
+    In a round each partition trains a copy of the network; their weighted mean begins the next one.
+    """
     texts = docs.select(text)
-    model = _start(count_words(texts))
-    for _ in range(rounds):
+    vocabulary, rare = count_words(texts)
+    model = _start(vocabulary)
+    for turn in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
-        table = table_sum(texts, lambda batches, shared=shared: _train(shared.value, (batch.column(0) for batch in batches)))
-        if table is None or not table[-1]:
+        train = lambda batches, shared=shared, turn=turn: _train(shared.value, (batch.column(0) for batch in batches), turn, rounds)
+        table = table_sum(texts, train, in_steps=True)
+        if table is None:
             break
-        parts = np.split(table[:-1] / table[-1], np.cumsum([w.size for w in model.weights])[:-1])
-        model = MaskedModel(model.vocabulary, *(p.reshape(w.shape).astype(np.float32) for p, w in zip(parts, model.weights, strict=True)))
-    return model
+        if table[-1]:  # else no text has a word at these places
+            parts = np.split(table[:-1] / table[-1], np.cumsum([w.size for w in model.weights])[:-1])
+            model = Network(vocabulary, *(p.reshape(w.shape).astype(np.float32) for p, w in zip(parts, model.weights, strict=True)))
+    return MaskedModel(model, rare)
 
 
 def score(docs: DataFrame, model: MaskedModel, keep: list[str | Column], text: str = "text") -> DataFrame:
-    """``keep`` columns of every document with n_words, log_likelihood (0 without words) and its mean over words (then null)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
+    """``keep`` columns of every document with n_words, log_likelihood (0 without words) and its mean over words (then null).
+
+    Rows are told apart by number, so null and repeated ids don't matter.  A null text has no words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model.network)
+    rows = docs.select(F.struct(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row")).alias("kept"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, vocabulary = WordHasher(), shared.value.vocabulary
         for batch in batches:
-            counts, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+            counts, sums, others = np.zeros(len(batch), np.int64), np.zeros(len(batch)), [np.zeros(0, np.uint64)]
+            n_others = np.zeros(len(batch) + 1, np.int64)
             for lo, hi, data, offsets in text_chunks(batch["text"]):
-                ids, at, kinds, starts = _places(data, offsets, hasher, shared.value.vocabulary)
+                ids, at, kinds, starts, words = _places(data, offsets, hasher, vocabulary)
                 counts[lo:hi] = np.diff(starts)
+                other = np.flatnonzero(kinds == len(vocabulary.classes) - 1)
+                others.append(words[other])
+                n_others[lo + 1 : hi + 1] = np.diff(np.searchsorted(other, starts))
                 filled = np.flatnonzero(np.diff(starts))
                 if len(filled):
                     sums[lo + filled] = np.add.reduceat(shared.value.log_probabilities(ids, at, kinds), starts[filled])
-            yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(counts), pa.array(sums)], ["kept", "n_words", "log_likelihood"])
-
-    scored = with_results(rows, run, n_words="long", log_likelihood="double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+            others = pa.LargeListArray.from_arrays(np.cumsum(n_others), np.concatenate(others).view(np.int64)).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(counts), pa.array(sums), others], ["kept", "n_words", "network", "others"])
+
+    with temporary_tables(docs.sparkSession):
+        scored = materialize(with_results(rows, run, n_words="long", network="double", others="array<long>"), "scored")
+        found = scored.select("row", F.explode("others").alias("word")).join(model.rare, "word")
+        own = found.groupBy("row").agg((F.sum((F.ln("n") * UNIT).cast("long")) / UNIT).alias("own"))
+        total = (F.col("network") + F.coalesce("own", F.lit(0.0))).alias("log_likelihood")
+        summed = scored.drop("others").join(own, "row", "left").select("kept", "n_words", total)
+        summed = materialize(summed, "likelihoods", keep=True)
+    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    return summed.select("kept.*", "n_words", "log_likelihood", mean.alias("mean_log_likelihood"))
