@@ -162,7 +162,7 @@ class Network:
 
     def hidden(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         rows = [ids[at + side] + k * (self.vocabulary.ids + 1) for k, side in enumerate(SIDES)]
-        return np.tanh(sum(self.inputs[r] for r in rows) + self.inputs_bias), rows
+        return np.tanh(sum(self.inputs.take(r, 0) for r in rows) + self.inputs_bias), rows
 
     def log_probabilities(self, ids: np.ndarray, at: np.ndarray, kinds: np.ndarray, step: int = 1 << 10) -> np.ndarray:
         out, words, ones = np.zeros(len(at)), self.vocabulary, np.ones(len(self.outputs_bias), np.float32)
@@ -203,6 +203,7 @@ def _train(model: Network, texts: Iterator[pa.Array], turn: int, rounds: int, ra
     squares = [np.full(w.shape, 1e-3, np.float32) for w in weights]
     model = Network(model.vocabulary, *weights)  # shares the arrays that change below
     hasher, random, seen = WordHasher(), np.random.default_rng(11), 0
+    ones = np.ones(len(model.outputs_bias), np.float32)
     for column in texts:
         for _, _, data, offsets in text_chunks(column):
             ids, at, kinds, starts, _ = _places(data, offsets, hasher, model.vocabulary)
@@ -213,16 +214,19 @@ def _train(model: Network, texts: Iterator[pa.Array], turn: int, rounds: int, ra
             for lo in range(0, len(targets), BATCH):
                 part = targets[lo : lo + BATCH]
                 hidden, rows = model.hidden(ids, at[part])
-                odds = np.exp(hidden @ model.outputs + model.outputs_bias)
-                error = odds / odds.sum(1, keepdims=True)
-                error[np.arange(len(part)), classes[part]] -= 1
-                error /= len(part)
+                error = hidden @ model.outputs
+                error += model.outputs_bias
+                np.exp(error, out=error)
+                error /= (error @ ones)[:, None] * np.float32(len(part))
+                error[np.arange(len(part)), classes[part]] -= np.float32(1 / len(part))
                 back = (error @ model.outputs.T) * (1 - hidden**2)
-                used, place = np.unique(np.concatenate(rows), return_inverse=True)
-                cells = (place[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-                inputs = np.bincount(cells, np.tile(back, (len(SIDES), 1)).ravel(), len(used) * HIDDEN).reshape(-1, HIDDEN)
-                squares[0][used] += inputs**2
-                weights[0][used] -= rate * inputs / np.sqrt(squares[0][used])
+                rows = np.concatenate(rows)
+                order = np.argsort(rows, kind="stable")
+                used, first = np.unique(rows[order], return_index=True)
+                inputs = np.add.reduceat(back.take(order % len(part), 0), first, axis=0)
+                square = squares[0].take(used, 0) + inputs**2
+                squares[0][used] = square
+                weights[0][used] -= rate * inputs / np.sqrt(square)
                 for w, s, slope in zip(weights[1:], squares[1:], (back.sum(0), hidden.T @ error, error.sum(0)), strict=True):
                     s += slope**2
                     w -= rate * slope / np.sqrt(s)
