@@ -25,7 +25,7 @@ from nearmark.operators.keys import count_keys
 from nearmark.operators.materialize import temporary_tables
 from nearmark.plans import cross_compare as cross
 from nearmark.plans import changes, file_jobs, in_force, neighbours
-from nearmark.plans import quality, site_groups, versions
+from nearmark.plans import quality, site_groups, unit_counts, versions
 from nearmark.plans import self_compare as selfc
 from nearmark.plans import survey_compare as survey
 from nearmark.session import fresh_output_path
@@ -245,6 +245,13 @@ def merged_inventory_extract(spark: SparkSession, folder: str) -> DataFrame:
     return csv_fields(spark.read.option("lineSep", "\n").text(path), CURRENT, "value")
 
 
+def branch_month_units(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many units each branch worked on per month, from counts that later lines can be added to."""
+    path = fresh_output_path(spark, "branch_month_units")
+    unit_counts.add_lines(csv_fields(_lines(spark, folder, "unit_lines"), CURRENT), path)
+    return unit_counts.unit_counts(spark, path)
+
+
 def equipment_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Current and planned equipment grouped into physical sites."""
     return site_groups.group_into_sites(_lines(spark, folder, "unit_lines"), _lines(spark, folder, "anchor_lines"))
