@@ -38,7 +38,9 @@ def near_position_pairs(site_records: DataFrame, anchor_records: DataFrame, max_
     ``site_lat, site_lon, anchor_lat, anchor_lon, n_site_records,
     n_anchor_records, distance_m, hit``; ``hit`` is 0 for the same point, else 1.
     """
-    positions = lambda records: weighted_positions(with_degrees(distinct_records(records), on_invalid="drop"))
+    # A record is compared as one array: grouping by some forty columns makes code that is too long for the JVM to compile.
+    located = lambda records: with_degrees(records, on_invalid="drop").select("lat", "lon", F.array(*records.columns).alias("record"))
+    positions = lambda records: weighted_positions(distinct_records(located(records)))
     sites = positions(site_records).withColumnRenamed("w", "n_site_records")
     anchors = positions(anchor_records).toDF("anchor_lat", "anchor_lon", "n_anchor_records")
     pairs = _named(radius_join(sites, anchors, max_m=max_m, min_m=-1.0))

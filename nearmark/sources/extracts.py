@@ -112,13 +112,18 @@ def csv_fields(lines: DataFrame, layout: Layout, line_col: str = "line", keep: t
 
     Every non-empty line gives a record.  The parser makes none of a line
     with only spaces, so that line is taken as its first field.
+
+    Each line is parsed once.  ``explode`` keeps it so: filters on the fields
+    stay above it, while in a plain projection they would be moved down to the
+    lines, with a parse of the whole line for each use of a field.
     """
     schema = string_schema(layout)
     ddl = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
     parsed = F.from_csv(F.col(line_col), ddl, {k: v for k, v in CSV_READ_OPTIONS.items() if k != "header"})
+    blank = F.when(~F.col(line_col).rlike(r"[^\x00-\x20]"), F.col(line_col))
     return (
         lines.where(F.col(line_col) != "")
-        .select(*keep, parsed.alias("r"), F.when(~F.col(line_col).rlike(r"[^\x00-\x20]"), F.col(line_col)).alias("blank"))
+        .select(*keep, blank.alias("blank"), F.explode(F.array(parsed)).alias("r"))
         .select(*keep, F.coalesce("blank", F.col("r").getField(layout.fields[0])).alias(layout.fields[0]),
                 *[F.col("r").getField(n).alias(n) for n in layout.fields[1:]])
     )

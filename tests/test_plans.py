@@ -1,8 +1,11 @@
 """Plan shape: no pairwise product, no Python evaluation in the pairing jobs."""
 
 import pytest
+from helpers import make_line
 
-from nearmark.plans import table_jobs
+from nearmark.layout import CURRENT
+from nearmark.plans import neighbours, table_jobs
+from nearmark.sources.extracts import csv_fields
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -42,3 +45,16 @@ def test_scan_gets_filters_and_pruned_columns(spark, data_dir):
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon)]" in text
     assert "ReadSchema: struct<lat:double,lon:double>" in text
+
+
+def test_near_positions_parse_each_line_once(spark):
+    sites, anchors = (
+        csv_fields(spark.createDataFrame([(line,) for line in lines], "line string").repartition(2), CURRENT)
+        for lines in (
+            [make_line(record_no=no, lat_dms=lat, lon_dms="127:0.0/0") for no, lat in [("R1", "37:0.0/0"), ("R1", "37:0.0/0"), ("R2", " 37:0.0/0"), ("R3", "bad")]],
+            [make_line(record_no="P1", lat_dms="37:0.3/0", lon_dms="127:0.0/0")],
+        )
+    )
+    pairs = neighbours.near_position_pairs(sites, anchors)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 2  # one for each extract
+    assert [(r.n_site_records, r.n_anchor_records, round(r.distance_m, 3), r.hit) for r in pairs.collect()] == [(2, 1, 92.689, 1)]
