@@ -5,6 +5,7 @@ from helpers import make_line
 
 from nearmark.layout import CURRENT
 from nearmark.plans import neighbours, table_jobs
+from nearmark.plans.points import with_degrees
 from nearmark.sources.extracts import csv_fields
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -58,3 +59,11 @@ def test_near_positions_parse_each_line_once(spark):
     pairs = neighbours.near_position_pairs(sites, anchors)
     assert pairs._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 2  # one for each extract
     assert [(r.n_site_records, r.n_anchor_records, round(r.distance_m, 3), r.hit) for r in pairs.collect()] == [(2, 1, 92.689, 1)]
+
+
+def test_positions_of_an_extract_parse_each_line_once(spark):
+    lines = [make_line(lat_dms=lat, lon_dms="127:0.0/0") for lat in ("37:0.0/0", "037:0.0/0", "bad", "")]
+    records = csv_fields(spark.createDataFrame([(line,) for line in lines], "line string").repartition(2), CURRENT)
+    positions = with_degrees(records, on_invalid="drop").select("lat", "lon").distinct()
+    assert positions._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    assert [tuple(r) for r in positions.collect()] == [(37.0, 127.0)]
