@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from helpers import make_line, rows_of
 from nearmark.layout import CURRENT
+from nearmark.operators import nearest
+from nearmark.operators.materialize import materialize
 from nearmark.operators.nearest import nearest_positions
 from nearmark.operators.ordered import as_of_join, running
 from nearmark.plans import in_force
@@ -68,6 +70,18 @@ def test_nearest_positions_in_a_city_at_sea_and_at_the_date_line(spark):
     assert [(r["rank"], r.anchor_lat) for r in few.collect()] == [(1, 50.0)]
 
 
+def test_cubes_with_few_anchors_are_cut_no_further(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(nearest, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    rnd = random.Random(4)
+    somewhere = lambda: (rnd.uniform(30, 40), rnd.uniform(0, 25))
+    sites, anchors = [somewhere() for _ in range(50)], [somewhere() for _ in range(100)]
+    found = nearest_positions(spark.createDataFrame(sites, "lat double, lon double"), spark.createDataFrame(anchors, "anchor_lat double, anchor_lon double"), k=3)
+    got = {(r.lat, r.lon, r["rank"]): (r.anchor_lat, r.anchor_lon) for r in found.collect()}
+    assert got == {(*site, place): anchor for site in sites for place, anchor in enumerate(sorted(anchors, key=lambda a: meters(site, a))[:3], 1)}
+    assert written.count("near_cubes") == 1
+
+
 def records(spark, lines):
     return csv_fields(spark.createDataFrame([(line,) for line in lines], "line string"), CURRENT, keep=("line",))
 
